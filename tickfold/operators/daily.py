@@ -133,22 +133,27 @@ def daily_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference queries (DuckDB) over the view ``bars``.
-COMPLETE_BARS_SQL = f"""
+def complete_bars_sql(source: str = "bars") -> str:
+    return f"""
 SELECT *, {DATE_SQL.format(d="Date")} AS _day, {MINUTE_SQL.format(t="Time")} AS _minute
-FROM bars WHERE {COMPLETE_BAR_SQL}
+FROM {source} WHERE {COMPLETE_BAR_SQL}
 """
 
-DAILY_OHLCV_SQL = f"""
+
+def daily_ohlcv_sql(source: str = "bars") -> str:
+    return f"""
 SELECT ISIN, _day AS Date,
        first(StartPrice ORDER BY _minute ASC, StartPrice ASC) AS open,
        first(EndPrice ORDER BY _minute DESC, EndPrice DESC) AS close,
        min(MinPrice) AS low, max(MaxPrice) AS high,
        sum(TradedVolume)::BIGINT AS volume, count(*)::BIGINT AS bars
-FROM ({COMPLETE_BARS_SQL}) GROUP BY ISIN, _day
+FROM ({complete_bars_sql(source)}) GROUP BY ISIN, _day
 """
 
-DAILY_REPORT_SQL = f"""
-WITH d AS ({DAILY_OHLCV_SQL}),
+
+def daily_report_sql(source: str = "bars", cutoff: str = f"DATE '{FIRST_REPORT_DATE}'", prelude: str = "") -> str:
+    """The daily report of ``source`` from ``cutoff`` on; ``prelude`` adds CTEs before it."""
+    return f"""WITH {prelude} d AS ({daily_ohlcv_sql(source)}),
 c AS (SELECT *, lag(open) OVER (PARTITION BY ISIN ORDER BY Date) AS prev_open FROM d)
 SELECT ISIN, Date,
        {ROUND_SQL.format(x="open")} AS opening_price_eur,
@@ -157,5 +162,10 @@ SELECT ISIN, Date,
        {ROUND_SQL.format(x="high")} AS maximum_price_eur,
        volume AS daily_traded_volume,
        {ROUND_SQL.format(x="(open - prev_open) / nullif(prev_open, 0) * 100")} AS change_prev_closing_pct
-FROM c WHERE Date >= DATE '{FIRST_REPORT_DATE}'
+FROM c WHERE Date >= {cutoff}
 """
+
+
+COMPLETE_BARS_SQL = complete_bars_sql()
+DAILY_OHLCV_SQL = daily_ohlcv_sql()
+DAILY_REPORT_SQL = daily_report_sql()
