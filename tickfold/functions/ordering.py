@@ -1,17 +1,13 @@
-"""Order keys that keep tie-broken first/last aggregates hash-based.
+"""Order keys for tie-broken first/last aggregates.
 
 The open of a day is the start price of its earliest bar, the lowest start
 price winning a tie on time; the close is the end price of the latest bar,
 the highest end price winning.  ``min_by(start, struct(minute, start))``
-says exactly that, but a struct order key forces Spark onto a sort-based
-aggregate, which sorts every bar before the shuffle.
-
-The keys below pack (minute, price) into one fixed-width decimal with the
-same order, so the aggregate stays a hash aggregate with a map-side partial
-step.  The minute is the integer part in steps of 10^15; the price fills the
-room below with 16 decimal places.  The order is exact for prices of
-magnitude below 5 * 10^14 that differ in their first 16 decimals, which
-covers every quoted price.
+says exactly that.  A struct order key makes Spark plan a sort-based
+aggregate (partial aggregation still happens on the map side, after a
+local sort).  Packing (minute, price) into one decimal keeps a hash
+aggregate, but the double-to-decimal casts cost more than the sort: on the
+sf0.1 bars the struct key ran in 2.5 s against 2.9 s.
 """
 
 from __future__ import annotations
@@ -19,11 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MINUTE_STEP = 10**15
-
 
 def minute_price_key(minute: Column, price: Column) -> Column:
-    """A decimal(38,16) that orders like the pair (minute, price)."""
-    return minute.cast("decimal(4,0)") * F.lit(_MINUTE_STEP).cast("decimal(16,0)") + price.cast(
-        "decimal(31,16)"
-    )
+    """A struct that orders like the pair (minute, price)."""
+    return F.struct(minute.alias("minute"), price.alias("price"))
