@@ -70,7 +70,7 @@ def run_incremental_report(
         return RunSummary(None, [], [], None)
     bars = extract_dates(spark, source_root, scan)
     report = daily_report(bars, resume, cols, names)
-    snapshot = publish_snapshot(report, target_root, run_time, fmt)
+    snapshot = publish_snapshot(report, target_root, run_time, fmt, sort_by=[cols.isin, cols.date])
     dates = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in record], f"{LEDGER_DATE} date")
     append_to_ledger(spark, ledger_path, dates, run_time)
     return RunSummary(resume, scan, record, snapshot)

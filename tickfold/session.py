@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 # Settings every tickfold session wants: adaptive execution for runtime
 # coalescing and skew splitting, a fixed session time zone so that date
-# arithmetic never depends on the machine, and no web UI.
+# arithmetic never depends on the machine, streaming state kept in RocksDB
+# (on executor disk, not heap), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

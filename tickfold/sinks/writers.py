@@ -55,12 +55,21 @@ def snapshot_path(target_root: str, run_time: dt.datetime, stamp_format: str = "
 
 
 def publish_snapshot(
-    df: DataFrame, target_root: str, run_time: dt.datetime, fmt: str = "parquet", stamp_format: str = "%Y%m%d_%H%M%S"
+    df: DataFrame,
+    target_root: str,
+    run_time: dt.datetime,
+    fmt: str = "parquet",
+    stamp_format: str = "%Y%m%d_%H%M%S",
+    sort_by: list[str] | None = None,
 ) -> str | None:
     """Write one run's report under its own time-stamped folder; earlier runs are kept.
 
-    Returns the folder, or None when the report was empty and nothing was
-    kept.  A snapshot is complete once Spark's ``_SUCCESS`` marker is in it.
+    ``sort_by`` orders the snapshot globally (a range-partitioned sort of
+    the report rows).  Returns the folder, or None when the report was
+    empty and nothing was kept.  A snapshot is complete once Spark's
+    ``_SUCCESS`` marker is in it.
     """
     path = snapshot_path(target_root, run_time, stamp_format)
+    if sort_by:
+        df = df.orderBy(*sort_by)
     return path if write_table(df, path, fmt) else None
