@@ -45,6 +45,23 @@ def test_columns_bind_by_header_name(spark, landing):
     assert first["source_key"] == "2024-01-02/2024-01-02_BINS_XMKT09_000.csv"
 
 
+def test_large_files_are_read_line_by_line(spark, landing, tmp_path):
+    big = STD + "\n" + "".join(
+        f"DE{i:04d},M,X,ETF,EUR,{i},2024-01-05,10:{i % 60:02d},1.5,2.0,1.0,1.75,{i},1\n" for i in range(400)
+    )
+    _write(landing, "2024-01-05/2024-01-05_BINS_XMKT10_000.csv", big)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_bar_files(spark, landing, whole_file_limit=1000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    large = [r for r in rows if r["Date"] == "2024-01-05"]
+    assert len(large) == 400 and len(rows) == 403
+    assert sorted(r["TradedVolume"] for r in large) == list(range(400))
+    assert all(r["EndPrice"] == 1.75 and r["StartPrice"] == 1.5 for r in large)
+
+
 def test_unknown_header_column_fails(spark, tmp_path):
     root = str(tmp_path / "bad")
     _write(root, "2024-01-02/x.csv", "ISIN,Bogus\nA,1\n")
