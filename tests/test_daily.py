@@ -8,13 +8,13 @@ from tickfold.schema import BarColumns
 
 
 @pytest.mark.parametrize("root_name", ["mid_root", "odd_root"])
-def test_daily_ohlcv_matches_reference(spark, request, root_name):
+def test_daily_ohlcv_matches_sql(spark, request, root_name):
     root = request.getfixturevalue(root_name)
     assert_same(daily.daily_ohlcv_job(spark, root), duckdb_rows(daily.DAILY_OHLCV_SQL, root))
 
 
 @pytest.mark.parametrize("root_name", ["mid_root", "odd_root"])
-def test_daily_report_matches_reference(spark, request, root_name):
+def test_daily_report_matches_sql(spark, request, root_name):
     root = request.getfixturevalue(root_name)
     assert_same(daily.daily_report_job(spark, root), duckdb_rows(daily.DAILY_REPORT_SQL, root))
 
@@ -26,7 +26,7 @@ BAR_SCHEMA = T.StructType(
     + [T.StructField("TradedVolume", T.LongType())]
 )
 
-# The single-security fixture of the original job's tests: one bar file per hour.
+# One security over five days, each bar in its own hourly file.
 FIXTURE_BARS = [
     ("AT0000A0E9W5", "SANT", "2022-03-15", "12:00", 20.19, 18.45, 18.20, 20.33, 877),
     ("AT0000A0E9W5", "SANT", "2022-03-16", "15:00", 18.27, 21.19, 18.27, 21.34, 987),
