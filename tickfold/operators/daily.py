@@ -169,3 +169,91 @@ FROM c WHERE Date >= {cutoff}
 COMPLETE_BARS_SQL = complete_bars_sql()
 DAILY_OHLCV_SQL = daily_ohlcv_sql()
 DAILY_REPORT_SQL = daily_report_sql()
+
+
+# Single steps of the report, each over all bars of a data folder.
+def projected_complete_bars(bars: DataFrame, cols: BarColumns = DEFAULT_BARS) -> DataFrame:
+    """The projected columns of complete bars, text as stored."""
+    return bars.where(is_complete(cols)).select(*cols.projected)
+
+
+def renamed_measures(daily: DataFrame, names: ReportNames = DEFAULT_REPORT) -> DataFrame:
+    """Daily rows with the measures under their report names, unrounded."""
+    return daily.select(
+        "ISIN",
+        "Date",
+        F.col("open").alias(names.open),
+        F.col("close").alias(names.close),
+        F.col("low").alias(names.low),
+        F.col("high").alias(names.high),
+        F.col("volume").alias(names.volume),
+    )
+
+
+def rounded_measures(daily: DataFrame) -> DataFrame:
+    """Daily prices rounded half-even to two decimals."""
+    return daily.select(
+        "ISIN",
+        "Date",
+        *[round_half_even(c).alias(c) for c in ("open", "close", "low", "high")],
+        "volume",
+    )
+
+
+def project_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    return projected_complete_bars(read_bars(spark, root))
+
+
+def opening_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return daily_ohlcv(read_bars(spark, root)).select("ISIN", "Date", "open")
+
+
+def closing_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return daily_ohlcv(read_bars(spark, root)).select("ISIN", "Date", "close")
+
+
+def previous_open_job(spark: SparkSession, root: str) -> DataFrame:
+    return with_previous_open(daily_ohlcv(read_bars(spark, root))).select("ISIN", "Date", "open", "prev_open")
+
+
+def percent_change_job(spark: SparkSession, root: str) -> DataFrame:
+    d = with_previous_open(daily_ohlcv(read_bars(spark, root)))
+    return d.select("ISIN", "Date", percent_change("open", "prev_open").alias("change"))
+
+
+def rename_measures_job(spark: SparkSession, root: str) -> DataFrame:
+    return renamed_measures(daily_ohlcv(read_bars(spark, root)))
+
+
+def round_measures_job(spark: SparkSession, root: str) -> DataFrame:
+    return rounded_measures(daily_ohlcv(read_bars(spark, root)))
+
+
+def report_order_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report ordered by security and date."""
+    return daily_report(read_bars(spark, root)).orderBy("ISIN", "Date")
+
+
+def empty_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report of a selection without bars: no rows, the report's columns."""
+    bars = read_bars(spark, root)
+    return daily_report(bars.where(F.col("Date") < F.lit("0000")))
+
+
+PROJECT_COLUMNS_SQL = f"SELECT {', '.join(DEFAULT_BARS.projected)} FROM bars WHERE {COMPLETE_BAR_SQL}"
+OPENING_PRICE_SQL = f"SELECT ISIN, Date, open FROM ({DAILY_OHLCV_SQL})"
+CLOSING_PRICE_SQL = f"SELECT ISIN, Date, close FROM ({DAILY_OHLCV_SQL})"
+PREVIOUS_OPEN_SQL = (
+    f"SELECT ISIN, Date, open, lag(open) OVER (PARTITION BY ISIN ORDER BY Date) AS prev_open FROM ({DAILY_OHLCV_SQL})"
+)
+PERCENT_CHANGE_SQL = f"SELECT ISIN, Date, (open - prev_open) / nullif(prev_open, 0) * 100 AS change FROM ({PREVIOUS_OPEN_SQL})"
+RENAME_MEASURES_SQL = f"""
+SELECT ISIN, Date, open AS opening_price_eur, close AS closing_price_eur, low AS minimum_price_eur,
+       high AS maximum_price_eur, volume AS daily_traded_volume FROM ({DAILY_OHLCV_SQL})
+"""
+ROUND_MEASURES_SQL = f"""
+SELECT ISIN, Date, {ROUND_SQL.format(x="open")} AS open, {ROUND_SQL.format(x="close")} AS close,
+       {ROUND_SQL.format(x="low")} AS low, {ROUND_SQL.format(x="high")} AS high, volume FROM ({DAILY_OHLCV_SQL})
+"""
+REPORT_ORDER_SQL = f"SELECT * FROM ({DAILY_REPORT_SQL}) ORDER BY ISIN, Date"
+EMPTY_REPORT_SQL = daily_report_sql(source="(SELECT * FROM bars WHERE Date < '0000')")
