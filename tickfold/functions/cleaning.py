@@ -63,12 +63,8 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_complete(cols: BarColumns = DEFAULT_BARS) -> Column:
-    """True for a bar that can enter a report.
-
-    Every projected column must hold a value (no null, NaN or missing-value
-    token) and the date and time must be readable.
-    """
+def values_present(cols: BarColumns = DEFAULT_BARS) -> Column:
+    """True when every projected column holds a value (no null, NaN or missing-value token)."""
     cond = F.lit(True)
     for c in cols.text:
         cond = cond & text_present(c)
@@ -76,7 +72,16 @@ def is_complete(cols: BarColumns = DEFAULT_BARS) -> Column:
         cond = cond & F.col(c).isNotNull()
         if c != cols.volume:
             cond = cond & ~F.isnan(F.col(c))
-    return cond & parse_date(cols.date).isNotNull() & minute_of_day(cols.time).isNotNull()
+    return cond
+
+
+def is_complete(cols: BarColumns = DEFAULT_BARS) -> Column:
+    """True for a bar that can enter a report.
+
+    Every projected column must hold a value (no null, NaN or missing-value
+    token) and the date and time must be readable.
+    """
+    return values_present(cols) & parse_date(cols.date).isNotNull() & minute_of_day(cols.time).isNotNull()
 
 
 def _sql_text_present(c: str) -> str:

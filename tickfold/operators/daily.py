@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.cleaning import COMPLETE_BAR_SQL, is_complete
+from tickfold.functions.cleaning import COMPLETE_BAR_SQL, is_complete, values_present
 from tickfold.functions.numeric import ROUND_SQL, percent_change, round_half_even
 from tickfold.functions.ordering import minute_price_key
 from tickfold.functions.timecols import DATE_SQL, MINUTE_SQL, minute_of_day, parse_date
@@ -31,13 +31,17 @@ def complete_bars(bars: DataFrame, cols: BarColumns = DEFAULT_BARS) -> DataFrame
     """Bars whose projected columns all hold values, with the parsed day and minute.
 
     Adds ``_day`` (date) and ``_minute`` (minute of day); every other column
-    is kept so later steps can still read it.
+    is kept so later steps can still read it.  The day and minute come out
+    of a one-row generator: a filter on a plain projection would be pushed
+    below it with the parse inlined, computing it twice per bar, while a
+    filter cannot cross a generator.  The cheap presence checks still run
+    first, below the generator.
     """
-    return (
-        bars.where(is_complete(cols))
-        .withColumn(DAY, parse_date(cols.date))
-        .withColumn(MINUTE, minute_of_day(cols.time))
+    parsed = bars.select(
+        "*",
+        F.inline(F.array(F.struct(parse_date(cols.date).alias(DAY), minute_of_day(cols.time).alias(MINUTE)))),
     )
+    return parsed.where(values_present(cols) & F.col(DAY).isNotNull() & F.col(MINUTE).isNotNull())
 
 
 def open_price(cols: BarColumns = DEFAULT_BARS) -> Column:
