@@ -7,7 +7,9 @@ numpy (counts, sums, sums of squares and cross products over the days both
 securities have a change), and the per-task matrices are summed by a small
 aggregate.  The work per day is one outer product; no pair rows are ever
 emitted per day.  Values are shifted by each security's mean change before
-the products are taken, which keeps the one-pass formula accurate.
+the products are taken, which keeps the one-pass formula accurate.  The
+changes of the chosen securities (one row per security and day) are
+written once to the checkpoint folder and read by both passes.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 
 from tickfold.operators.daily import COMPLETE_BARS_SQL, DAILY_OHLCV_SQL, complete_bars, daily_ohlcv
 from tickfold.operators.series import open_changes
+from tickfold.session import checkpointed
 from tickfold.sources.tables import read_bars
 
 MOMENT_SCHEMA = T.StructType(
@@ -96,7 +99,9 @@ def return_correlation(bars: DataFrame, top: int = 50, min_common: int = 20) ->
         return spark.createDataFrame(
             [], "isin_a string, isin_b string, n_common bigint, correlation double"
         )
-    changes = open_changes(daily_ohlcv(bars.where(F.col("ISIN").isin(chosen)))).where(F.col("change").isNotNull())
+    changes = checkpointed(
+        open_changes(daily_ohlcv(bars.where(F.col("ISIN").isin(chosen)))).where(F.col("change").isNotNull())
+    )
     means = {r["ISIN"]: r["m"] for r in changes.groupBy("ISIN").agg(F.avg("change").alias("m")).collect()}
     shifts = np.array([means.get(c, 0.0) for c in chosen], dtype=np.float64)
     cols = [f"c{i}" for i in range(len(chosen))]

@@ -88,17 +88,27 @@ def late_files(bar_files: DataFrame, bars: DataFrame, ledger: DataFrame) -> Data
 
 
 def late_dates(bar_files: DataFrame, bars: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Dates to report again because late files with lines arrived for them."""
-    late = late_files(bar_files, bars, ledger).where(F.col("lines") > 0)
+    """Dates to report again because late files with lines arrived for them.
+
+    Lines per file and securities per file come from one (file, security)
+    aggregate of the bars, so the bars are scanned once.
+    """
+    per_file_security = bars.groupBy("source_key", "ISIN").agg(F.count(F.lit(1)).alias("n"))
+    lines = per_file_security.groupBy("source_key").agg(F.sum("n").alias("lines"))
+    files = bar_files.withColumn("file_date", key_date("file_key"))
+    late = (
+        files.join(F.broadcast(first_recorded(ledger)), "file_date")
+        .where(F.col("landed_at") > F.col("first_recorded_at"))
+        .join(lines, F.col("file_key") == F.col("source_key"))
+        .select("file_key", "file_date", "landed_at", "lines")
+    )
     per_date = late.groupBy("file_date").agg(
         F.count(F.lit(1)).alias("late_files"),
         F.sum("lines").cast("bigint").alias("late_lines"),
         F.max("landed_at").alias("last_landed_at"),
     )
     securities = (
-        bars.select("source_key", "ISIN")
-        .distinct()
-        .join(late.select(F.col("file_key").alias("source_key"), "file_date"), "source_key")
+        per_file_security.join(late.select(F.col("file_key").alias("source_key"), "file_date"), "source_key")
         .groupBy("file_date")
         .agg(F.count_distinct("ISIN").alias("affected_securities"))
     )

@@ -111,23 +111,41 @@ def approx_distinct_securities_daily(bars: DataFrame, rsd: float = 0.01) -> Data
 
 def latest_security_type(bars: DataFrame) -> DataFrame:
     """Each security's type on its latest complete bar (ties: greatest type)."""
-    key = F.struct(F.col(DAY), F.col(MINUTE), F.col("SecurityType"))
-    return complete_bars(bars).groupBy("ISIN").agg(F.max(key).getField("SecurityType").alias("SecurityType"))
+    return _latest_type(_volume_and_last_type_per_day(bars))
+
+
+def _volume_and_last_type_per_day(bars: DataFrame) -> DataFrame:
+    last = F.struct(F.col(MINUTE).alias("minute"), F.col("SecurityType").alias("type"))
+    return (
+        complete_bars(bars)
+        .groupBy("ISIN", DAY)
+        .agg(F.sum("TradedVolume").alias("volume"), F.max(last).alias("last"))
+    )
+
+
+def _latest_type(per_day: DataFrame) -> DataFrame:
+    key = F.struct(F.col(DAY), F.col("last.minute"), F.col("last.type").alias("type"))
+    return per_day.groupBy("ISIN").agg(F.max(key).getField("type").alias("SecurityType"))
 
 
 def approx_volume_quantiles(bars: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of daily volume per security type.
 
-    Each security counts under the type of its latest complete bar.  The
-    quantiles come from Spark's mergeable percentile sketch, so memory per
-    group is bounded by ``accuracy`` whatever the group's size.
+    Each security counts under the type of its latest complete bar.  Daily
+    volumes and each day's last type come from one security-day aggregate;
+    a window over each security's days (one row per day) picks its type,
+    so the bars are scanned once.  The quantiles come from Spark's
+    mergeable percentile sketch, so memory per group is bounded by
+    ``accuracy`` whatever the group's size.
     """
-    daily = daily_ohlcv(bars).select("ISIN", "volume")
-    types = latest_security_type(bars)
+    per_day = _volume_and_last_type_per_day(bars)
+    key = F.struct(F.col(DAY), F.col("last.minute"), F.col("last.type").alias("type"))
+    typed = per_day.select(
+        "volume", F.max(key).over(Window.partitionBy("ISIN")).getField("type").alias("SecurityType")
+    )
     q = F.percentile_approx(F.col("volume").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (
-        daily.join(types, "ISIN")
-        .groupBy("SecurityType")
+        typed.groupBy("SecurityType")
         .agg(F.count(F.lit(1)).alias("n_values"), q.alias("q"))
         .select(
             "SecurityType",

@@ -15,14 +15,24 @@ from pyspark.sql import functions as F
 from tickfold.functions.cleaning import TEXT_PRESENT_SQL, text_present
 from tickfold.functions.timecols import DATE_SQL, MINUTE_SQL, minute_of_day, parse_date
 from tickfold.operators.daily import COMPLETE_BARS_SQL, DAILY_OHLCV_SQL, DAY, complete_bars, daily_ohlcv
+from tickfold.session import checkpointed
 from tickfold.sources.tables import read_bars
 
 
-def market_days(bars: DataFrame) -> DataFrame:
-    """Days with at least one complete bar, numbered 1.. in date order, with their count."""
-    days = complete_bars(bars).select(F.col(DAY).alias("Date")).distinct()
+def trading_days(bars: DataFrame) -> DataFrame:
+    """Distinct (ISIN, Date) pairs with at least one complete bar."""
+    return complete_bars(bars).select("ISIN", F.col(DAY).alias("Date")).distinct()
+
+
+def market_days(days: DataFrame) -> DataFrame:
+    """Dates of ``days`` (any table with a Date column), numbered 1.. in order, with their count.
+
+    One row per calendar day with trading: a table bounded by the calendar,
+    numbered in a single ordered window and safe to broadcast.
+    """
+    dates = days.select("Date").distinct()
     everything = Window.partitionBy()
-    return days.withColumn("day_index", F.row_number().over(Window.orderBy("Date"))).withColumn(
+    return dates.withColumn("day_index", F.row_number().over(Window.orderBy("Date"))).withColumn(
         "n_days", F.count(F.lit(1)).over(everything)
     )
 
@@ -45,9 +55,15 @@ def activity_span(bars: DataFrame) -> DataFrame:
 
 
 def stale_securities(bars: DataFrame, min_inactive: int = 10) -> DataFrame:
-    """Securities with no complete bar on the last ``min_inactive`` market days."""
-    last = complete_bars(bars).groupBy("ISIN").agg(F.max(DAY).alias("last_date"))
-    days = market_days(bars)
+    """Securities with no complete bar on the last ``min_inactive`` market days.
+
+    Both the last day per security and the market days come from one
+    security-day table, written once to the checkpoint folder, so the bars
+    are scanned once.
+    """
+    traded = checkpointed(trading_days(bars))
+    last = traded.groupBy("ISIN").agg(F.max("Date").alias("last_date"))
+    days = market_days(traded)
     return (
         last.join(F.broadcast(days), last["last_date"] == days["Date"])
         .select("ISIN", "last_date", (F.col("n_days") - F.col("day_index")).cast("bigint").alias("days_inactive"))
@@ -55,15 +71,15 @@ def stale_securities(bars: DataFrame, min_inactive: int = 10) -> DataFrame:
     )
 
 
-def _traded_day_index(bars: DataFrame, days: DataFrame) -> DataFrame:
-    traded = complete_bars(bars).select("ISIN", F.col(DAY).alias("Date")).distinct()
-    return traded.join(F.broadcast(days.select("Date", "day_index")), "Date")
-
-
 def security_gaps(bars: DataFrame) -> DataFrame:
-    """Runs of market days without trading between a security's first and last day."""
-    days = market_days(bars)
-    idx = _traded_day_index(bars, days)
+    """Runs of market days without trading between a security's first and last day.
+
+    The security-day table is written once to the checkpoint folder and
+    read by both the market-day numbering and the gap search.
+    """
+    traded = checkpointed(trading_days(bars))
+    days = market_days(traded)
+    idx = traded.join(F.broadcast(days.select("Date", "day_index")), "Date")
     prev = F.lag("day_index").over(Window.partitionBy("ISIN").orderBy("day_index"))
     gaps = (
         idx.select("ISIN", "day_index", prev.alias("prev_index"))
@@ -82,10 +98,9 @@ def security_gaps(bars: DataFrame) -> DataFrame:
 
 def forward_filled_closes(bars: DataFrame) -> DataFrame:
     """A close for every market day of each security's life, carried over idle days."""
-    days = market_days(bars)
-    daily = daily_ohlcv(bars).select("ISIN", "Date", "close").join(
-        F.broadcast(days.select("Date", "day_index")), "Date"
-    )
+    daily = daily_ohlcv(bars).select("ISIN", "Date", "close")
+    days = market_days(daily)
+    daily = daily.join(F.broadcast(days.select("Date", "day_index")), "Date")
     grid = (
         daily.groupBy("ISIN")
         .agg(F.min("day_index").alias("lo"), F.max("day_index").alias("hi"))
