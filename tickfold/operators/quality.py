@@ -79,43 +79,44 @@ def _classified(bars: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split bar lines into (clean, quarantined).
+def _outcomes_per_line(bars: DataFrame) -> DataFrame:
+    """Each distinct line with its outcomes: (reason, number of copies) pairs, exploded.
 
-    A quarantined line carries ``reason``, the first rule it breaks:
-    incomplete, repeat (all but one of k identical lines), bad_price,
-    weekend, late_file.  Clean lines plus quarantined lines are the input
-    multiset.
+    A null reason means clean.  All outcomes of a line come out of one
+    generator, so the bars are read and counted once for every outcome.
     """
     c = _classified(bars)
-    cols = list(BARS_COLUMNS)
-    flagged = (
-        c.where(~F.col("_complete"))
-        .select(*cols, F.lit("incomplete").alias("reason"), F.col("copies").alias("_n"))
-        .unionByName(
-            c.where(F.col("_complete") & (F.col("copies") > 1)).select(
-                *cols, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("_n")
-            )
-        )
-        .unionByName(
-            c.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("reason"), F.lit(1).cast("long").alias("_n"))
-        )
+
+    def entry(reason: Column, n: Column) -> Column:
+        return F.struct(reason.cast("string").alias("reason"), n.cast("long").alias("_n"))
+
+    complete, rule, copies = F.col("_complete"), F.col("_rule"), F.col("copies")
+    entries = F.when(~complete, F.array(entry(F.lit("incomplete"), copies))).otherwise(
+        F.array(entry(F.lit("repeat"), copies - 1), entry(rule, F.lit(1)))
     )
-    quarantined = replicate_rows(flagged, "_n")
-    clean = c.where(F.col("_complete") & F.col("_rule").isNull()).select(*cols)
-    return clean, quarantined
+    return c.select(*BARS_COLUMNS, F.inline(entries)).where(F.col("_n") > 0)
 
 
 def quarantine_outcomes(bars: DataFrame) -> DataFrame:
-    """Every line once with ``outcome`` (clean or quarantined) and ``reason``.
+    """Every line with ``outcome`` (clean or quarantined) and ``reason``, copies expanded.
 
-    Both tables come out of one pass, so one job can write them together as
+    A quarantined line carries ``reason``, the first rule it breaks:
+    incomplete, repeat (all but one of k identical lines), bad_price,
+    weekend, late_file.  Clean lines plus quarantined lines are the input
+    multiset, and both come out of one pass, so one job can write them as
     two folders of one partitioned output.
     """
-    clean, quarantined = quarantine(bars)
-    return clean.withColumn("reason", F.lit(None).cast("string")).withColumn(
-        "outcome", F.lit("clean")
-    ).unionByName(quarantined.withColumn("outcome", F.lit("quarantined")))
+    rows = replicate_rows(_outcomes_per_line(bars), "_n")
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    return rows.withColumn("outcome", outcome)
+
+
+def quarantine(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split bar lines into (clean, quarantined-with-reason)."""
+    rows = quarantine_outcomes(bars)
+    clean = rows.where(F.col("outcome") == "clean").select(*BARS_COLUMNS)
+    quarantined = rows.where(F.col("outcome") == "quarantined").select(*BARS_COLUMNS, "reason")
+    return clean, quarantined
 
 
 def write_quarantine(bars: DataFrame, target: str) -> tuple[str, str]:
