@@ -1,5 +1,6 @@
 import pytest
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.oracle import assert_same, duckdb_rows
@@ -134,3 +135,9 @@ def test_two_securities_do_not_mix(spark):
     by = {(r["ISIN"], str(r["Date"])): r["change_prev_closing_pct"] for r in rows}
     assert by == {("A", "2024-01-02"): None, ("B", "2024-01-03"): None, ("A", "2024-01-04"): 10.0}
 
+
+
+def test_volume_is_conserved(spark, mid_root):
+    bars = spark.read.parquet(f"{mid_root}/bars.parquet")
+    total = daily.complete_bars(bars).agg(F.sum("TradedVolume")).first()[0]
+    assert daily.daily_ohlcv(bars).agg(F.sum("volume")).first()[0] == total

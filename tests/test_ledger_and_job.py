@@ -178,3 +178,34 @@ def test_job_validates_ledger_before_any_write(spark, tmp_path, fixture_landing)
     with pytest.raises(L.LedgerError):
         run_incremental_report(spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19")
     assert not os.path.exists(target)
+
+
+def _bar_file(root, date, time, start):
+    folder = root / date
+    folder.mkdir(parents=True, exist_ok=True)
+    line = f"DE0001,ABC,X,Common stock,EUR,1,{date},{time},{start},{start},{start},{start},10,1"
+    (folder / f"{date}_BINS_XMKT09_000.csv").write_text(HEADER + "\n" + line + "\n")
+
+
+def test_look_back_is_one_calendar_day(spark, tmp_path):
+    src = tmp_path / "src"
+    _bar_file(src, "2024-01-05", "09:00", 10.0)
+    _bar_file(src, "2024-01-08", "09:00", 11.0)
+    monday_run = tmp_path / "monday"
+    _ledger(spark, [dt.date(2024, 1, d) for d in range(2, 8)]).coalesce(1).write.option("header", "true").csv(
+        str(monday_run / "ledger")
+    )
+    resumed = run_incremental_report(
+        spark, str(src), str(monday_run / "reports"), str(monday_run / "ledger"), "2024-01-02", "2024-01-08",
+        dt.datetime(2024, 1, 9, 6, 0, 0),
+    )
+    rows = spark.read.parquet(resumed.snapshot).collect()
+    assert resumed.scan_dates == ["2024-01-07", "2024-01-08"]
+    assert [(str(r["Date"]), r["change_prev_closing_pct"]) for r in rows] == [("2024-01-08", None)]
+    backfill = tmp_path / "backfill"
+    backfilled = run_incremental_report(
+        spark, str(src), str(backfill / "reports"), str(backfill / "ledger"), "2024-01-05", "2024-01-08",
+        dt.datetime(2024, 1, 9, 6, 0, 0),
+    )
+    rows = {str(r["Date"]): r["change_prev_closing_pct"] for r in spark.read.parquet(backfilled.snapshot).collect()}
+    assert rows == {"2024-01-05": None, "2024-01-08": 10.0}
