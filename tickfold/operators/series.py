@@ -138,16 +138,26 @@ EMA_SCHEMA = T.StructType(
 )
 
 
-def _ema_of_security(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("Date", kind="stable")
-        x = pdf["open"].to_numpy(dtype=np.float64)
-        out = np.empty_like(x)
-        prev = 0.0
-        for i, v in enumerate(x):
-            prev = v if i == 0 else alpha * v + (1.0 - alpha) * prev
-            out[i] = prev
-        return pd.DataFrame({"ISIN": pdf["ISIN"], "Date": pdf["Date"], "opening_price_eur": x, "ema_open_20d": out})
+def _ema_over_sorted_rows(alpha: float):
+    """Runs the recursion over rows sorted by (ISIN, Date), batch after batch.
+
+    The last average is carried from one Arrow batch to the next, so a
+    security may span batches; it restarts whenever the ISIN changes.
+    """
+
+    def run(batches):
+        last_isin, ema = None, 0.0
+        for pdf in batches:
+            isin = pdf["ISIN"].to_numpy()
+            x = pdf["open"].to_numpy(dtype=np.float64)
+            out = np.empty_like(x)
+            for i in range(len(x)):
+                if isin[i] != last_isin:
+                    ema, last_isin = x[i], isin[i]
+                else:
+                    ema = alpha * x[i] + (1.0 - alpha) * ema
+                out[i] = ema
+            yield pd.DataFrame({"ISIN": pdf["ISIN"], "Date": pdf["Date"], "opening_price_eur": x, "ema_open_20d": out})
 
     return run
 
@@ -158,11 +168,15 @@ def ema_open(daily: DataFrame, span: int = 20) -> DataFrame:
     ``alpha = 2 / (span + 1)``; the first row's average is its open and each
     later row adds ``alpha`` of its open to ``1 - alpha`` of the previous
     average.  The recursion has no closed form that stays finite over long
-    histories, so it runs per security in a grouped pandas function; a group
-    holds one row per trading day of one security.
+    histories, so it runs in Python over Arrow batches: daily rows are
+    hash-partitioned by security and sorted by (ISIN, Date) within each
+    partition, and one pass carries the average along.  A security's rows
+    are one per trading day, so no partition holds more than the calendar
+    allows per security.
     """
     alpha = 2.0 / (span + 1)
-    return daily.select("ISIN", "Date", "open").groupBy("ISIN").applyInPandas(_ema_of_security(alpha), EMA_SCHEMA)
+    ordered = daily.select("ISIN", "Date", "open").repartition("ISIN").sortWithinPartitions("ISIN", "Date")
+    return ordered.mapInPandas(_ema_over_sorted_rows(alpha), EMA_SCHEMA)
 
 
 def close_to_close_change_job(spark: SparkSession, root: str) -> DataFrame:
