@@ -62,6 +62,14 @@ def test_large_files_are_read_line_by_line(spark, landing, tmp_path):
     assert all(r["EndPrice"] == 1.75 and r["StartPrice"] == 1.5 for r in large)
 
 
+def test_keys_with_spaces_and_crlf_lines(spark, tmp_path):
+    root = str(tmp_path / "odd names")
+    _write(root, "2024-01-02/a b+c%d.csv", NO_TRADES + "\r\nDE1,M,X,ETF,EUR,1,2024-01-02,09:00,1.0,1.0,1.0,1.0,5\r\n")
+    rows = read_bar_files(spark, root).collect()
+    assert [(r["source_key"], r["Time"], r["TradedVolume"]) for r in rows] == [("2024-01-02/a b+c%d.csv", "09:00", 5)]
+    assert [r["file_key"] for r in list_files(spark, root).collect()] == ["2024-01-02/a b+c%d.csv"]
+
+
 def test_unknown_header_column_fails(spark, tmp_path):
     root = str(tmp_path / "bad")
     _write(root, "2024-01-02/x.csv", "ISIN,Bogus\nA,1\n")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.schema import BAR_FILE_SCHEMA
-from tickfold.sources.csv_files import _relative_key, empty_bar_lines, qualified_root, read_bar_files
+from tickfold.sources.csv_files import relative_key, empty_bar_lines, qualified_root, read_bar_files
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -46,7 +46,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         raise
     return (
         listing.select(
-            _relative_key(F.col("path"), base).alias("file_key"),
+            relative_key(F.col("path"), base).alias("file_key"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
