@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.schema import BAR_FILE_SCHEMA
-from tickfold.sources.csv_files import relative_key, empty_bar_lines, qualified_root, read_bar_files
+from tickfold.sources.csv_files import empty_bar_lines, qualified_root, read_bar_files, relative_key
 
 LISTING_SCHEMA = T.StructType(
     [
