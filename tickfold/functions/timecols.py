@@ -49,6 +49,27 @@ def event_time(date_col: str | Column, minute_col: str | Column) -> Column:
     )
 
 
+def event_instant(date_col: str | Column, minute_col: str | Column) -> Column:
+    """Date plus minute of day read as a UTC wall clock, as a time-zone-aware timestamp.
+
+    Structured Streaming watermarks need this type; ``utc_wall_clock`` turns
+    such instants back into timestamps without time zone.
+    """
+    d = _col(date_col)
+    m = _col(minute_col)
+    return F.make_timestamp(
+        F.year(d), F.month(d), F.dayofmonth(d), F.floor(m / 60).cast("int"), (m % 60).cast("int"), F.lit(0),
+        F.lit("UTC"),
+    )
+
+
+def utc_wall_clock(instant: str | Column) -> Column:
+    """The UTC wall clock of a time-zone-aware timestamp, whatever the session time zone."""
+    seconds = (F.unix_micros(_col(instant)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def key_date(c: str | Column) -> Column:
     """The date prefix of an object key (its first ten characters) as a date."""
     return parse_date(F.substring(_col(c), 1, 10))
