@@ -125,6 +125,7 @@ def return_correlation(bars: DataFrame, top: int = 50, min_common: int = 20) ->
 
 
 def return_correlation_top50_job(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of open changes for each pair of the 50 most traded securities (20+ common days)."""
     return return_correlation(read_bars(spark, root), 50, 20)
 
 

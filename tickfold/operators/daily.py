@@ -205,31 +205,38 @@ def rounded_measures(daily: DataFrame) -> DataFrame:
 
 
 def project_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report's projected columns of every complete bar."""
     return projected_complete_bars(read_bars(spark, root))
 
 
 def opening_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Opening price per security and day."""
     return daily_ohlcv(read_bars(spark, root)).select("ISIN", "Date", "open")
 
 
 def closing_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closing price per security and day."""
     return daily_ohlcv(read_bars(spark, root)).select("ISIN", "Date", "close")
 
 
 def previous_open_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's open beside the security's previous open."""
     return with_previous_open(daily_ohlcv(read_bars(spark, root))).select("ISIN", "Date", "open", "prev_open")
 
 
 def percent_change_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded change of each day's open against the previous open."""
     d = with_previous_open(daily_ohlcv(read_bars(spark, root)))
     return d.select("ISIN", "Date", percent_change("open", "prev_open").alias("change"))
 
 
 def rename_measures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures under their report names, unrounded."""
     return renamed_measures(daily_ohlcv(read_bars(spark, root)))
 
 
 def round_measures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily prices rounded half-even to two decimals."""
     return rounded_measures(daily_ohlcv(read_bars(spark, root)))
 
 

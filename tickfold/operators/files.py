@@ -145,26 +145,32 @@ EXTRACT_DATES = ("2025-03-01", "2025-03-09")
 
 
 def file_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files listed under the key prefix 2025-03, with size, date prefix and hour bin."""
     return manifest(read_bar_files(spark, root), MANIFEST_PREFIX)
 
 
 def header_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Header variants of the delivered files with their files, lines and column differences."""
     return header_drift(read_bar_files(spark, root), read_bars(spark, root))
 
 
 def empty_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered files that hold no bar line."""
     return empty_files(read_bar_files(spark, root), read_bars(spark, root))
 
 
 def late_file_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files that landed after the ledger recorded their date."""
     return late_files(read_bar_files(spark, root), read_bars(spark, root), read_ledger_table(spark, root))
 
 
 def late_dates_to_reprocess_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dates whose reports must be redone because late files with lines arrived."""
     return late_dates(read_bar_files(spark, root), read_bars(spark, root), read_ledger_table(spark, root))
 
 
 def date_pruned_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bar lines of the files under the dates 2025-03-01 to 2025-03-09."""
     return lines_under_dates(read_bars(spark, root), calendar_dates(*EXTRACT_DATES))
 
 

@@ -182,38 +182,47 @@ def sample_bars(bars: DataFrame, fraction: float = 0.01, seed: int = 20240102) -
 
 
 def market_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Securities, bars, volume and trades per day over complete bars."""
     return market_daily_totals(read_bars(spark, root))
 
 
 def most_traded_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most traded securities of each day and their share of its volume."""
     return most_traded_daily(daily_ohlcv(read_bars(spark, root)))
 
 
 def intraday_volume_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and bars per security type and hour of day, with each hour's share."""
     return intraday_volume_profile(read_bars(spark, root))
 
 
 def type_currency_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
+    """Securities, bars and volume per security type, currency and month."""
     return type_currency_breakdown(read_bars(spark, root))
 
 
 def vwap_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted typical price per security and day."""
     return vwap_daily(read_bars(spark, root))
 
 
 def approx_distinct_securities_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of securities traded each day."""
     return approx_distinct_securities_daily(read_bars(spark, root))
 
 
 def approx_volume_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of daily volume per security type."""
     return approx_volume_quantiles(read_bars(spark, root))
 
 
 def heavy_hitter_securities_job(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty securities with the largest total traded volume."""
     return heavy_hitters(read_bars(spark, root), 20)
 
 
 def sampled_bar_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of the bar lines."""
     return sample_bars(read_bars(spark, root))
 
 

@@ -150,10 +150,12 @@ def quality_summary(bars: DataFrame) -> DataFrame:
 
 
 def typed_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar line typed: missing tokens and NaN as null, dates and minutes parsed."""
     return typed_bars(read_bars(spark, root))
 
 
 def duplicate_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines delivered more than once, with their number of copies."""
     return duplicate_lines(read_bars(spark, root))
 
 
@@ -165,6 +167,7 @@ def quarantine_bad_bars_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: all lines, clean lines and lines per first broken rule."""
     return quality_summary(read_bars(spark, root))
 
 

@@ -165,26 +165,32 @@ def mnemonic_history(bars: DataFrame) -> DataFrame:
 
 
 def security_activity_span_job(spark: SparkSession, root: str) -> DataFrame:
+    """First and last day, days traded, bars, volume and ids per security."""
     return activity_span(read_bars(spark, root))
 
 
 def stale_securities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Securities without a complete bar on the last ten market days."""
     return stale_securities(read_bars(spark, root))
 
 
 def security_gap_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of market days without trading inside each security's life."""
     return security_gaps(read_bars(spark, root))
 
 
 def forward_filled_closes_job(spark: SparkSession, root: str) -> DataFrame:
+    """A close for every market day of each security's life."""
     return forward_filled_closes(read_bars(spark, root))
 
 
 def security_master_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """The latest ticker, name, type, currency and id of each security."""
     return security_master(read_bars(spark, root))
 
 
 def mnemonic_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of each security's ticker over time."""
     return mnemonic_history(read_bars(spark, root))
 
 

@@ -180,34 +180,42 @@ def ema_open(daily: DataFrame, span: int = 20) -> DataFrame:
 
 
 def close_to_close_change_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's close against the security's previous close, rounded."""
     return close_to_close_change(daily_ohlcv(read_bars(spark, root)))
 
 
 def weekly_ohlcv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly open, close, low, high, volume and trading days per security."""
     return weekly_ohlcv(daily_ohlcv(read_bars(spark, root)))
 
 
 def monthly_ohlcv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly open, close, low, high, volume and trading days per security."""
     return monthly_ohlcv(daily_ohlcv(read_bars(spark, root)))
 
 
 def rolling_avg_close_20d_job(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-day moving average of each security's close."""
     return rolling_avg_close(daily_ohlcv(read_bars(spark, root)), 20)
 
 
 def rolling_volatility_20d_job(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-day rolling volatility of each security's open changes."""
     return rolling_volatility(daily_ohlcv(read_bars(spark, root)), 20)
 
 
 def cumulative_volume_ytd_job(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date traded volume per security and day."""
     return cumulative_volume_ytd(daily_ohlcv(read_bars(spark, root)))
 
 
 def volume_anomaly_flags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Security-days whose volume exceeds five times the median of the previous 20 days."""
     return volume_anomalies(daily_ohlcv(read_bars(spark, root)))
 
 
 def ema_open_20d_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential moving average (span 20) of each security's daily open."""
     return ema_open(daily_ohlcv(read_bars(spark, root)), 20)
 
 

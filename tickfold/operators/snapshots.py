@@ -106,14 +106,17 @@ def reconcile(published: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def snapshot_consolidation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published values of each security-day."""
     return consolidated_snapshots(read_published_reports(spark, root))
 
 
 def snapshot_restatements_job(spark: SparkSession, root: str) -> DataFrame:
+    """Security-days published with different values in different snapshots."""
     return restatements(read_published_reports(spark, root))
 
 
 def report_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Security-days where published values and a fresh report disagree or exist on one side only."""
     return reconcile(read_published_reports(spark, root), read_bars(spark, root))
 
 

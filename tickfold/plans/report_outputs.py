@@ -25,6 +25,7 @@ def _report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report written as CSV and read back."""
     report = _report(spark, root)
     path = work_dir(spark, "report-csv") + "/report"
     write_table(report, path, "csv")
@@ -32,6 +33,7 @@ def csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report written as Parquet and read back."""
     report = _report(spark, root)
     path = work_dir(spark, "report-parquet") + "/report"
     write_table(report, path, "parquet")
@@ -48,6 +50,7 @@ def guarded_write_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report published as a sorted, time-stamped snapshot and read back."""
     report = _report(spark, root)
     path = publish_snapshot(report, work_dir(spark, "report-snapshots"), SNAPSHOT_RUN_TIME, sort_by=["ISIN", "Date"])
     return spark.read.parquet(path)
