@@ -209,3 +209,22 @@ def test_look_back_is_one_calendar_day(spark, tmp_path):
     )
     rows = {str(r["Date"]): r["change_prev_closing_pct"] for r in spark.read.parquet(backfilled.snapshot).collect()}
     assert rows == {"2024-01-05": None, "2024-01-08": 10.0}
+
+
+def test_absent_ledger_reads_as_empty_and_validates(spark, tmp_path):
+    ledger = L.read_ledger(spark, str(tmp_path / "nowhere"))
+    assert ledger.columns == ["source_date", "datetime_of_processing"]
+    assert L.validated_ledger(ledger).count() == 0
+    assert L.processed_dates(ledger).count() == 0
+
+
+def test_compaction_rejects_a_bad_header_and_leaves_the_ledger(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    spark.createDataFrame([("2024-03-01", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
+        "header", "true"
+    ).csv(path)
+    before = sorted(os.listdir(path))
+    with pytest.raises(L.LedgerError):
+        L.compact_ledger(spark, path)
+    assert sorted(os.listdir(path)) == before
+    assert not [p for p in os.listdir(tmp_path) if "compacting" in p]
