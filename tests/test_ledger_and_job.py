@@ -228,3 +228,25 @@ def test_compaction_rejects_a_bad_header_and_leaves_the_ledger(spark, tmp_path):
         L.compact_ledger(spark, path)
     assert sorted(os.listdir(path)) == before
     assert not [p for p in os.listdir(tmp_path) if "compacting" in p]
+
+
+def test_failure_between_writes_is_repeated_by_the_next_run(spark, tmp_path, fixture_landing, monkeypatch):
+    from tickfold.plans import incremental_etl
+
+    target, ledger_path = str(tmp_path / "reports"), str(tmp_path / "meta")
+
+    def broken_append(*args, **kwargs):
+        raise RuntimeError("store unavailable")
+
+    monkeypatch.setattr(incremental_etl, "append_to_ledger", broken_append)
+    with pytest.raises(RuntimeError):
+        run_incremental_report(
+            spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19", dt.datetime(2022, 3, 20, 6)
+        )
+    assert len(os.listdir(target)) == 1 and not os.path.exists(ledger_path)
+    monkeypatch.undo()
+    retry = run_incremental_report(
+        spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19", dt.datetime(2022, 3, 20, 7)
+    )
+    assert retry.resume_date == "2022-03-17" and retry.snapshot is not None
+    assert len(os.listdir(target)) == 2
