@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.numeric import ROUND_SQL, round_half_even
-from tickfold.functions.timecols import DATE_SQL, parse_date
-from tickfold.operators.daily import DAILY_REPORT_SQL, daily_report
+from tickfold.functions.timecols import DATE_SQL, parse_date, trimmed_date
+from tickfold.operators.daily import COMPLETE_BARS_SQL, DAILY_REPORT_SQL, DAY, complete_bars, daily_report
 from tickfold.schema import DEFAULT_REPORT, FIRST_REPORT_DATE
-from tickfold.sources.tables import read_bars, read_published_reports
+from tickfold.sources.tables import read_bars, read_ledger_table, read_published_reports
 
 VALUE_COLUMNS = (
     "opening_price_eur",
@@ -105,6 +105,35 @@ def reconcile(published: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def recorded_without_report(ledger: DataFrame, published: DataFrame, bars: DataFrame) -> DataFrame:
+    """Trading days the ledger records as processed but no published snapshot covers.
+
+    Such a date will never be planned again, yet its report is missing (a
+    run that failed after recording, or whose snapshot was lost).  Every
+    input is reduced to one row per date before the joins.
+    """
+    recorded = (
+        ledger.select(trimmed_date("source_date").alias("Date"))
+        .where(F.col("Date").isNotNull())
+        .groupBy("Date")
+        .agg(F.count(F.lit(1)).alias("times_recorded"))
+    )
+    traded = complete_bars(bars).groupBy(F.col(DAY).alias("Date")).agg(F.count(F.lit(1)).alias("complete_bars"))
+    reported = published.select(parse_date("Date").alias("Date")).distinct()
+    return (
+        recorded.join(traded, "Date")
+        .join(reported, "Date", "left_anti")
+        .select(F.col("Date").alias("source_date"), "times_recorded", "complete_bars")
+    )
+
+
+def recorded_dates_without_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded trading days without any published report row."""
+    return recorded_without_report(
+        read_ledger_table(spark, root), read_published_reports(spark, root), read_bars(spark, root)
+    )
+
+
 def snapshot_consolidation_job(spark: SparkSession, root: str) -> DataFrame:
     """The latest published values of each security-day."""
     return consolidated_snapshots(read_published_reports(spark, root))
@@ -155,3 +184,12 @@ SELECT ISIN, Date,
        p_open AS published_open, r_open AS recomputed_open, p_vol AS published_volume, r_vol AS recomputed_volume
 FROM j WHERE NOT in_r OR NOT in_p OR NOT same
 """
+
+RECORDED_DATES_WITHOUT_REPORT_SQL = f"""WITH rec AS (
+  SELECT {DATE_SQL.format(d="trim(source_date)")} AS Date, count(*)::BIGINT AS times_recorded FROM ledger GROUP BY 1),
+tr AS (SELECT _day AS Date, count(*)::BIGINT AS complete_bars FROM ({COMPLETE_BARS_SQL}) GROUP BY 1),
+pub AS (SELECT DISTINCT {DATE_SQL.format(d="Date")} AS Date FROM published_reports)
+SELECT rec.Date AS source_date, times_recorded, complete_bars
+FROM rec JOIN tr ON rec.Date = tr.Date
+WHERE rec.Date IS NOT NULL AND rec.Date NOT IN (SELECT Date FROM pub WHERE Date IS NOT NULL)
+"""
