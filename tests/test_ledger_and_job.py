@@ -52,12 +52,14 @@ def test_plan_first_date_after_as_of(spark):
 
 
 def test_bad_header_is_rejected(spark):
+    # A deliberately broken ledger header, made up for the test.
     bad = spark.createDataFrame([("2024-03-01", "x")], "source_date string, wrong_column string")
     with pytest.raises(L.LedgerError):
         L.incremental_plan(spark, bad, "2024-03-01", str(D))
 
 
 def test_padded_dates_and_bare_run_times(spark):
+    # Padded, bare and unreadable run times are made up for the test.
     led = spark.createDataFrame(
         [("2024-03-01 ", " 2024-03-02"), ("2024-03-01", "2024-03-05 10:00:00"), ("2024-03-02", "garbage")],
         "source_date string, datetime_of_processing string",
@@ -89,6 +91,7 @@ def test_append_cases(spark, tmp_path):
 
 
 def test_append_rejects_wrong_header_before_writing(spark, tmp_path):
+    # A deliberately broken ledger header, made up for the test.
     path = str(tmp_path / "ledger")
     spark.createDataFrame([("2022-03-15", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
         "header", "true"
@@ -117,7 +120,7 @@ def test_compaction_keeps_plans(spark, tmp_path):
 
 HEADER = "ISIN,Mnemonic,SecurityDesc,SecurityType,Currency,SecurityID,Date,Time,StartPrice,MaxPrice,MinPrice,EndPrice,TradedVolume,NumberOfTrades"
 
-# One security over five days, each bar in its own hourly file.
+# One security over five days, each bar in its own hourly file; prices and volumes are made up for the test.
 FIXTURE = [
     ("2022-03-15", "12:00", 20.19, 18.45, 18.20, 20.33, 877, "12"),
     ("2022-03-16", "15:00", 18.27, 21.19, 18.27, 21.34, 987, "13"),
@@ -170,6 +173,7 @@ def test_incremental_job_end_to_end(spark, tmp_path, fixture_landing):
 
 
 def test_job_validates_ledger_before_any_write(spark, tmp_path, fixture_landing):
+    # A deliberately broken ledger header, made up for the test.
     target = str(tmp_path / "reports")
     ledger_path = str(tmp_path / "meta")
     spark.createDataFrame([("2022-03-15", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
@@ -219,6 +223,7 @@ def test_absent_ledger_reads_as_empty_and_validates(spark, tmp_path):
 
 
 def test_compaction_rejects_a_bad_header_and_leaves_the_ledger(spark, tmp_path):
+    # A deliberately broken ledger header, made up for the test.
     path = str(tmp_path / "ledger")
     spark.createDataFrame([("2024-03-01", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
         "header", "true"

@@ -21,6 +21,7 @@ SWAPPED = "ISIN,Mnemonic,SecurityDesc,SecurityType,Currency,SecurityID,Date,Time
 NO_TRADES = "ISIN,Mnemonic,SecurityDesc,SecurityType,Currency,SecurityID,Date,Time,StartPrice,MaxPrice,MinPrice,EndPrice,TradedVolume"
 
 
+# Bar files with made-up securities and prices; headers reordered and cut on purpose.
 @pytest.fixture()
 def landing(tmp_path):
     root = str(tmp_path / "landing")
@@ -71,6 +72,7 @@ def test_keys_with_spaces_and_crlf_lines(spark, tmp_path):
 
 
 def test_unknown_header_column_fails(spark, tmp_path):
+    # A deliberately corrupted header, made up for the test.
     root = str(tmp_path / "bad")
     _write(root, "2024-01-02/x.csv", "ISIN,Bogus\nA,1\n")
     with pytest.raises(Exception, match="unknown or repeated columns"):
