@@ -141,3 +141,13 @@ def test_volume_is_conserved(spark, mid_root):
     bars = spark.read.parquet(f"{mid_root}/bars.parquet")
     total = daily.complete_bars(bars).agg(F.sum("TradedVolume")).first()[0]
     assert daily.daily_ohlcv(bars).agg(F.sum("volume")).first()[0] == total
+
+
+def test_renamed_date_column_gives_the_same_report(spark):
+    bars = spark.createDataFrame(FIXTURE_BARS, BAR_SCHEMA)
+    renamed = bars.withColumnRenamed("Date", "TradeDate")
+    cols = BarColumns(date="TradeDate")
+    a = sorted(tuple(r) for r in daily.daily_report(bars, "2022-03-17").collect())
+    b = sorted(tuple(r) for r in daily.daily_report(renamed, "2022-03-17", cols).collect())
+    assert a == b and len(a) == 3
+    assert daily.daily_report(renamed, "2022-03-17", cols).columns[1] == "TradeDate"
