@@ -255,3 +255,12 @@ def test_failure_between_writes_is_repeated_by_the_next_run(spark, tmp_path, fix
     )
     assert retry.resume_date == "2022-03-17" and retry.snapshot is not None
     assert len(os.listdir(target)) == 2
+
+
+def test_empty_ledger_folder_reads_as_empty(spark, tmp_path):
+    path = tmp_path / "ledger"
+    path.mkdir()
+    assert L.read_ledger(spark, str(path)).count() == 0
+    new = spark.createDataFrame([(dt.date(2024, 3, 1),)], "source_date date")
+    assert L.append_to_ledger(spark, str(path), new, "2024-03-02 06:00:00")
+    assert [tuple(r) for r in L.read_ledger(spark, str(path)).collect()] == [("2024-03-01", "2024-03-02 06:00:00")]
