@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickfold.operators import ledger as L
-from tickfold.plans.incremental_etl import run_incremental_report
+from tickfold.plans.incremental_etl import main, run_incremental_report
 
 D = dt.date(2024, 3, 20)
 
@@ -264,3 +264,12 @@ def test_empty_ledger_folder_reads_as_empty(spark, tmp_path):
     new = spark.createDataFrame([(dt.date(2024, 3, 1),)], "source_date date")
     assert L.append_to_ledger(spark, str(path), new, "2024-03-02 06:00:00")
     assert [tuple(r) for r in L.read_ledger(spark, str(path)).collect()] == [("2024-03-01", "2024-03-02 06:00:00")]
+
+
+def test_command_line_entry(spark, tmp_path, fixture_landing, capsys):
+    args = ["--source", fixture_landing, "--target", str(tmp_path / "r"), "--ledger", str(tmp_path / "l"),
+            "--first-date", "2022-03-17", "--as-of", "2022-03-19", "--format", "csv"]
+    summary = main(args)
+    assert summary.recorded_dates == ["2022-03-17", "2022-03-18", "2022-03-19"]
+    assert '"resume_date": "2022-03-17"' in capsys.readouterr().out
+    assert any(name.endswith(".csv") for name in os.listdir(summary.snapshot))

@@ -18,8 +18,10 @@ recorded date without a report.
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,7 @@ from tickfold.operators.ledger import (
     read_ledger,
 )
 from tickfold.schema import DEFAULT_BARS, DEFAULT_REPORT, FIRST_REPORT_DATE, BarColumns, ReportNames
+from tickfold.session import build_session
 from tickfold.sinks.writers import publish_snapshot
 from tickfold.sources.landing import extract_dates
 
@@ -79,3 +82,25 @@ def run_incremental_report(
 def _ledger_exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def main(argv: list[str] | None = None) -> RunSummary:
+    """Command-line entry, e.g. ``spark-submit tickfold/plans/incremental_etl.py --source ... --target ...``."""
+    parser = argparse.ArgumentParser(description="Run the incremental daily report once.")
+    parser.add_argument("--source", required=True, help="landing folder of the delivered bar files")
+    parser.add_argument("--target", required=True, help="folder of the report snapshots")
+    parser.add_argument("--ledger", required=True, help="folder of the ledger of processed dates")
+    parser.add_argument("--first-date", default=FIRST_REPORT_DATE, help="first date ever reported")
+    parser.add_argument("--as-of", default=None, help="last date to plan (default: today)")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="snapshot format")
+    args = parser.parse_args(argv)
+    spark = build_session("tickfold-daily-report")
+    summary = run_incremental_report(
+        spark, args.source, args.target, args.ledger, args.first_date, args.as_of, fmt=args.format
+    )
+    print(json.dumps(asdict(summary)))
+    return summary
+
+
+if __name__ == "__main__":
+    main()
