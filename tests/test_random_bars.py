@@ -118,3 +118,98 @@ def test_incremental_plan_matches_rules(spark, seed):
         for r in incremental_plan(spark, ledger, str(first), str(as_of)).collect()
     )
     assert got == _plan_rules(set(recorded), first, as_of)
+
+
+FULL_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("source_key", "ISIN", "Mnemonic", "SecurityDesc", "SecurityType", "Currency")]
+    + [T.StructField("SecurityID", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ("Date", "Time")]
+    + [T.StructField(c, T.DoubleType()) for c in ("StartPrice", "MaxPrice", "MinPrice", "EndPrice")]
+    + [T.StructField(c, T.LongType()) for c in ("TradedVolume", "NumberOfTrades")]
+)
+
+
+def _random_lines(rng: random.Random, n: int):
+    rows = []
+    for _ in range(n):
+        date = rng.choice(["2024-01-05", "2024-01-06", "2024-01-08"])
+        prefix = rng.choice([date, date, "2024-01-09"])
+        lo, hi = sorted(rng.sample([1.0, 2.0, 3.0, 4.0], 2))
+        start, end = rng.choice([lo, hi, 0.0, 5.0]), rng.choice([lo, hi])
+        if rng.random() < 0.1:
+            lo, hi = hi, lo
+        row = (
+            f"{prefix}/{prefix}_BINS_XMKT09_000.csv", rng.choice(["A", "B"]), rng.choice(["M", "NA", None]),
+            "X", "ETF", "EUR", 1, date, rng.choice(["09:00", "9:30"]), start, hi, lo,
+            rng.choice([end, float("nan")]), rng.choice([5, None]), 1,
+        )
+        rows.append(row)
+        if rng.random() < 0.2:
+            rows.append(row)
+    return rows
+
+
+def _reason(row) -> str | None:
+    key, isin, mnem, _, _, _, _, date, time, start, hi, lo, end, vol, _ = row
+    if mnem is None or mnem in MISSING_TOKENS or math.isnan(end) or vol is None:
+        return "incomplete"
+    if min(start, end, lo, hi) <= 0 or lo > hi or not (lo <= start <= hi) or not (lo <= end <= hi):
+        return "bad_price"
+    if dt.date.fromisoformat(date).weekday() >= 5:
+        return "weekend"
+    if key[:10] != date:
+        return "late_file"
+    return None
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_quarantine_reasons_match_rules(spark, seed):
+    from tickfold.operators.quality import quarantine_outcomes
+
+    rows = _random_lines(random.Random(seed), 300)
+    expected = {}
+    seen = set()
+    for r in rows:
+        k = repr(r)
+        reason = _reason(r)
+        if reason != "incomplete" and k in seen:
+            reason = "repeat"
+        seen.add(k)
+        expected[reason] = expected.get(reason, 0) + 1
+    got = {}
+    for r in quarantine_outcomes(spark.createDataFrame(rows, FULL_SCHEMA)).collect():
+        got[r["reason"]] = got.get(r["reason"], 0) + 1
+    assert got == expected
+
+
+def test_csv_reader_round_trips_python_csv(spark, tmp_path):
+    import csv
+
+    from tickfold.sources.csv_files import read_bar_files
+
+    rng = random.Random(5)
+    names = ["ISIN", "Mnemonic", "SecurityDesc", "SecurityType", "Currency", "SecurityID", "Date", "Time",
+             "StartPrice", "MaxPrice", "MinPrice", "EndPrice", "TradedVolume", "NumberOfTrades"]
+    expected = []
+    for f in range(6):
+        header = names[:]
+        rng.shuffle(header)
+        path = tmp_path / "land" / "2024-01-02" / f"f{f}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "w", newline="") as out:
+            w = csv.writer(out, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_NONNUMERIC]))
+            w.writerow(header)
+            for i in range(20):
+                # Descriptions with commas, quotes and padding are made up for the test.
+                desc = rng.choice(["PLAIN", "A, B", 'SAY "HI"', "TRAIL  ", "ÄÖÜ ÉTF"])
+                values = {"ISIN": f"I{i}", "Mnemonic": rng.choice(["M", "NA"]), "SecurityDesc": desc,
+                          "SecurityType": "ETF", "Currency": "EUR", "SecurityID": i, "Date": "2024-01-02",
+                          "Time": "09:00", "StartPrice": 1.25, "MaxPrice": 2.5, "MinPrice": 1.0,
+                          "EndPrice": 2.0, "TradedVolume": i, "NumberOfTrades": 3}
+                w.writerow([values[h] for h in header])
+                expected.append((f"2024-01-02/f{f}.csv", f"I{i}", values["Mnemonic"], desc, i))
+    got = sorted(
+        (r["source_key"], r["ISIN"], r["Mnemonic"], r["SecurityDesc"], r["TradedVolume"])
+        for r in read_bar_files(spark, str(tmp_path / "land")).collect()
+    )
+    assert got == sorted(expected)

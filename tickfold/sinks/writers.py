@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame
 
 SUPPORTED_FORMATS = ("csv", "parquet")
 
-# CSV options that keep text exactly as computed (padding included).
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep text exactly as computed (padding included); quotes
+# inside quoted text are doubled, as in RFC 4180.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
 
 
 class UnsupportedFormatError(ValueError):
