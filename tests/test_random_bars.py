@@ -210,3 +210,33 @@ def test_csv_reader_round_trips_python_csv(spark, tmp_path):
         for r in read_bar_files(spark, str(tmp_path / "land")).collect()
     )
     assert got == sorted(expected)
+
+
+def test_whole_file_and_split_reading_agree(spark, tmp_path):
+    rng = random.Random(9)
+    names = ["ISIN", "Mnemonic", "SecurityDesc", "SecurityType", "Currency", "SecurityID", "Date", "Time",
+             "StartPrice", "MaxPrice", "MinPrice", "EndPrice", "TradedVolume"]
+    for f in range(4):
+        header = names[:]
+        rng.shuffle(header)
+        path = tmp_path / "land" / f"2024-01-0{f + 2}" / "bars.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "w", newline="") as out:
+            w = csv.writer(out)
+            w.writerow(header)
+            for i in range(300):
+                # Made-up bar values for the test.
+                values = {"ISIN": f"I{i % 7}", "Mnemonic": "M", "SecurityDesc": rng.choice(["A, B", 'Q "X"', ""]),
+                          "SecurityType": "ETF", "Currency": "EUR", "SecurityID": i, "Date": "2024-01-02",
+                          "Time": f"{9 + i % 8}:{i % 60:02d}", "StartPrice": i / 8, "MaxPrice": i / 4,
+                          "MinPrice": i / 16, "EndPrice": i / 5, "TradedVolume": i}
+                w.writerow([values[h] for h in header])
+    root = str(tmp_path / "land")
+    whole = sorted(repr(tuple(r)) for r in read_bar_files(spark, root).collect())
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        split = sorted(repr(tuple(r)) for r in read_bar_files(spark, root, whole_file_limit=0).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(whole) == 1200 and whole == split
