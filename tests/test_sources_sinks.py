@@ -83,6 +83,8 @@ def test_listing_by_plain_prefix(spark, landing):
     keys = sorted(r["file_key"] for r in list_files(spark, landing, "2024-01-02").collect())
     assert keys == ["2024-01-02/2024-01-02_BINS_XMKT09_000.csv", "2024-01-02/2024-01-02_BINS_XMKT10_000.csv"]
     assert list_files(spark, landing, "1999").count() == 0
+    assert list_files(spark, landing, "2024-01-0[2]").count() == 0
+    assert list_files(spark, landing, "2024-01-0*").count() == 0
     assert list_files(spark, landing + "/nowhere", "").count() == 0
 
 
