@@ -12,4 +12,6 @@ work; Python runs inside tasks only where a recursion or a small numeric
 kernel has no built-in equivalent.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
