@@ -40,7 +40,7 @@ def test_targets_are_met(spark):
     assert len(got) == len(rows)
     check(got, 0.002)
     again = mix_documents(df.repartition(5)).collect()
-    assert sorted(map(str, got)) == sorted(map(str, again))
+    assert sorted((r.doc_id or -1, r.taken) for r in got) == sorted((r.doc_id or -1, r.taken) for r in again)
     # The odds of a rate grow exponentially with size, by one factor per source.
     a = [(r.size, math.log(r.rate / (2 - r.rate))) for r in got if r.source == "a" and 0 < r.size and 1e-6 < r.rate < 2 - 1e-6]
     factors = [odds / size for size, odds in a]

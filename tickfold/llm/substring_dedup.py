@@ -60,14 +60,15 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if span < width else values
 
 
-def _fragments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and smallest hash of each stretch of windows, in order.
+def _fragments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Start, end, smallest and summed hash of each stretch of windows, in order.
 
     ``text`` holds the documents one after another, ``ends`` where they end.
     """
     if len(text) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    least = _sliding_min(_gram_hashes(text), length - GRAM + 1)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+    hashes = _gram_hashes(text)
+    least = _sliding_min(hashes, length - GRAM + 1)
     new = np.ones(len(least), bool)
     new[1:] = least[1:] != least[:-1]
     new[ends[ends < len(least)]] = True
@@ -80,7 +81,9 @@ def _fragments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndar
     starts = np.flatnonzero(new)
     stops = np.append(starts[1:], len(least))
     inside = ~crossing[starts]
-    return starts[inside], stops[inside] + length - 1, least[starts[inside]]
+    starts, stops = starts[inside], stops[inside] + length - 1
+    sums = np.append(np.uint64(0), np.cumsum(hashes))
+    return starts, stops, least[starts], sums[stops - GRAM + 1] - sums[starts]
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -111,21 +114,26 @@ def _send(ids: list[int], texts: list[bytes], length: int, buckets: int) -> Iter
     ids, texts = np.array(ids, np.int64)[order], [texts[i] for i in order]
     joined = b"".join(texts)
     ends = np.cumsum([len(t) for t in texts])
-    starts, stops, least = _fragments(np.frombuffer(joined, np.uint8), ends, length)
+    starts, stops, least, sums = _fragments(np.frombuffer(joined, np.uint8), ends, length)
     at = np.searchsorted(ends, starts, side="right")
     doc, offset = ids[at], starts - np.append(0, ends)[at]
 
     pieces = [joined[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
-    first: dict[bytes, int] = {}
-    settled = np.fromiter(
-        (first.setdefault(piece, d) < d for piece, d in zip(pieces, doc.tolist())), bool, len(pieces)
-    )
+    # Of equal fragments only those of the first document travel on.  The
+    # summed hashes find them, their bytes confirm it.
+    alike = np.argsort(sums, kind="stable")
+    new = np.append(True, sums[alike[1:]] != sums[alike[:-1]])[: len(alike)]
+    first = np.empty(len(alike), np.int64)
+    first[alike] = alike[new][np.cumsum(new) - 1]
+    settled = doc[first] < doc
+    maybe = np.flatnonzero(settled)
+    settled[maybe] = [pieces[i] == pieces[j] for i, j in zip(maybe.tolist(), first[maybe].tolist())]
     yield from _pack_spans(doc[settled], offset[settled], (offset + stops - starts)[settled], buckets)
     open_ = np.flatnonzero(~settled)
     for bucket, rows in _by_bucket(_bucket(least[open_], buckets)):
         rows = open_[rows]
         yield bucket, FRAGMENTS, pack(
-            doc[rows], offset[rows], (stops - starts)[rows], b"".join([pieces[i] for i in rows]), level=6
+            doc[rows], offset[rows], (stops - starts)[rows], b"".join([pieces[i] for i in rows.tolist()]), level=5
         )
 
 
@@ -140,10 +148,10 @@ def _table(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
     ids, texts, size = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py())
-            size += len(texts[-1])
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            ids.append(doc_id)
+            texts.append(text)
+            size += len(text)
             if size >= CHUNK_BYTES:
                 yield ids, texts
                 ids, texts, size = [], [], 0
@@ -153,7 +161,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
 
 def _repeated_windows(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of each span that an earlier document holds."""
-    docs, offsets, pieces, least = [], [], [], []
+    docs, offsets, sizes, texts, least = [], [], [], [], []
     for part in parts:
         doc, offset, size, text = unpack(part, "iiib")
         stops = np.cumsum(size)
@@ -164,9 +172,11 @@ def _repeated_windows(parts: list[bytes], length: int) -> tuple[np.ndarray, np.n
         least.append(np.minimum.reduceat(np.append(hashes, hashes[-1:]), cuts)[::2])
         docs.append(doc)
         offsets.append(offset)
-        pieces += [text[a:b] for a, b in zip((stops - size).tolist(), stops.tolist())]
-    doc, offset, least = np.concatenate(docs), np.concatenate(offsets), np.concatenate(least)
-    size = np.array([len(p) for p in pieces])
+        sizes.append(size)
+        texts.append(text)
+    doc, offset, size, least = (np.concatenate(x) for x in (docs, offsets, sizes, least))
+    joined = b"".join(texts)
+    ends = np.cumsum(size)
 
     def shared(rows: np.ndarray) -> np.ndarray:
         """Rows whose smallest hash also occurs in another document."""
@@ -176,16 +186,17 @@ def _repeated_windows(parts: list[bytes], length: int) -> tuple[np.ndarray, np.n
         several = doc[order[first]] < doc[order[last]]
         return np.sort(order[several[np.cumsum(new) - 1]])
 
-    rows = np.arange(len(doc))
-    rows = shared(rows[np.argsort(doc, kind="stable")])
+    rows = shared(np.argsort(doc, kind="stable"))
     rows = rows[np.argsort(doc[rows], kind="stable")]
+    pieces = [joined[a:b] for a, b in zip((ends - size)[rows].tolist(), ends[rows].tolist())]
     first: dict[bytes, int] = {}
-    whole = np.fromiter((first.setdefault(pieces[i], int(doc[i])) < doc[i] for i in rows), bool, len(rows))
+    whole = np.array([first.setdefault(piece, d) < d for piece, d in zip(pieces, doc[rows].tolist())], bool)
     found = [(doc[rows[whole]], offset[rows[whole]], (offset + size)[rows[whole]])]
     rows = rows[~whole]
     rows = shared(rows) if len(rows) else rows
     if len(rows):
-        text = np.frombuffer(b"".join([pieces[i] for i in rows]), np.uint8)
+        pieces = [joined[a:b] for a, b in zip((ends - size)[rows].tolist(), ends[rows].tolist())]
+        text = np.frombuffer(b"".join(pieces), np.uint8)
         stops = np.cumsum(size[rows])
         order = suffix_array(text, length)
         owner = np.searchsorted(stops, order, side="right")
