@@ -5,7 +5,9 @@ assigned to the nearest of its own centroids.  A pair of centroids is a cell;
 few centroids thus make many fine cells.  A query visits cells in the order
 of the summed distance of its halves to the two centroids.  A heap yields
 that order without sorting all pairs.  It stops once the cells hold enough
-vectors, whose exact cosines then decide.
+vectors, whose exact cosines then decide.  How many are enough depends on the
+data: a bounded set of trial queries is compared with all vectors, and the
+number that would have found the wanted share of their neighbours is used.
 
 Centroids are fitted on a bounded sample; every vector is indexed.  Of equal
 vectors only the smallest ids can be among the nearest, so no cell holds
@@ -27,9 +29,11 @@ from tickfold.session import checkpointed
 from tickfold.sources.tables import read_table
 
 SAMPLE = 10_000  # vectors that the centroids are fitted on, at most
-CELL = 12  # vectors per cell aimed at
+CELL = 100  # vectors per cell aimed at
 CENTROIDS = 256  # of each half, at most
-VISITED = 3000  # vectors that a query is compared with, at least
+VISITED = 1000  # vectors that a query is compared with, at least
+RECALL = 0.95  # share of the true neighbours that the trial queries must find
+TRIALS = 200  # trial queries, at most
 PART = 4096  # vectors of a cell that one task compares at a time
 
 
@@ -67,11 +71,38 @@ def cells_in_order(first: np.ndarray, second: np.ndarray, size: np.ndarray, enou
     return out
 
 
+def _enough(indexed: DataFrame, sample: pd.DataFrame, books: tuple, size: np.ndarray, k: int, recall: float) -> int:
+    """How many vectors a query must visit to find ``recall`` of its neighbours."""
+    trials = sample.iloc[:TRIALS]
+    ids, points = trials["vec_id"].to_numpy(), unit(matrix(trials["vector"]))
+
+    def best(batches):
+        for batch in batches:
+            if len(batch):
+                near = points @ unit(matrix(batch["vector"])).T
+                near[ids[:, None] == batch["vec_id"].to_numpy()] = -2
+                top = np.argsort(-near, axis=1)[:, :k]
+                trial = np.repeat(np.arange(len(ids)), top.shape[1])
+                yield pd.DataFrame({"trial": trial, "near": near[trial, top.ravel()], "cell": batch["cell"].to_numpy()[top.ravel()]})
+
+    order = Window.partitionBy("trial").orderBy(F.desc("near"))
+    found = indexed.mapInPandas(best, "trial long, near double, cell long").withColumn("rank", F.row_number().over(order))
+    half, needed = books[0].shape[1], []
+    for trial, cells in found.where(F.col("rank") <= k).groupBy("trial").agg(F.collect_list("cell")).collect():
+        first = (books[0] ** 2).sum(axis=1) - 2 * books[0] @ points[trial, :half]
+        second = (books[1] ** 2).sum(axis=1) - 2 * books[1] @ points[trial, half:]
+        by = np.argsort((first[:, None] + second).ravel(), kind="stable")
+        before = np.empty(len(by), np.int64)
+        before[by] = np.cumsum(size[by])
+        needed += before[cells].tolist()
+    return max(VISITED, int(np.quantile(needed, recall, method="higher")) if needed else 0)
+
+
 def nearest_vectors(
     queries: DataFrame,
     table: DataFrame,
     k: int = 5,
-    visited: int = VISITED,
+    recall: float = RECALL,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -79,8 +110,8 @@ def nearest_vectors(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     cosine in double precision; ties go to the smaller id.  A query never
-    finds its own id.  With at most ``visited`` candidates the result is
-    exact, and a query with fewer than ``k`` gets them all.
+    finds its own id.  With few candidates the result is exact, and a query
+    with fewer than ``k`` gets them all.
 
     Vectors without a direction take no part, nor do candidates of another
     length than most.  Repeated ids count as one candidate or query.
@@ -117,6 +148,8 @@ def nearest_vectors(
     for cell, held in indexed.groupBy("cell").count().collect():
         size[cell] = held
 
+    visited = _enough(indexed, sample, books, size, k, recall)
+
     def visit(batches):
         for batch in batches:
             if len(batch):
@@ -141,22 +174,20 @@ def nearest_vectors(
     )
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asked) and len(held):
             held = held.sort_values("vec_id", ignore_index=True)
-            ids, rows = held["vec_id"].to_numpy(), matrix(held["vector"])
-            points = unit(rows)
-            for query, vector in zip(asked["vec_id"], asked["vector"]):
-                vector = np.asarray(vector, np.float64)[None]
-                near = points @ unit(vector)[0]
+            ids, rows, vectors = held["vec_id"].to_numpy(), matrix(held["vector"]), matrix(asked["vector"])
+            all_near = unit(vectors) @ unit(rows).T
+            for query, vector, near in zip(asked["vec_id"], vectors, all_near):
                 near[ids == query] = -2
                 # All that may be among the k best, up to rounding.
                 least = np.partition(near, -k)[-k] if len(near) > k else -2
                 some = np.flatnonzero((near >= least - 1e-9) & (ids != query))
-                score = cosines(np.repeat(vector, len(some), axis=0), rows[some])
+                score = cosines(vector[None], rows[some])
                 best = np.lexsort((ids[some], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[some][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append((np.full(len(best), query), ids[some][best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     keys = ["cell", "part"]
     found = visits.groupBy(*keys).cogroup(parts.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
