@@ -259,6 +259,19 @@ def default_plan(sizes: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share:
     return plan_mix(sizes, weights, share * sum(sums.values()), most)
 
 
+def mixed_documents(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
+    """The mix itself: every document as often as it is taken, all columns kept."""
+    packed = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("source").cast("string").alias("source"),
+        word_count().alias("size"),
+        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
+    )
+    plan = default_plan(checkpointed(packed.drop("doc")), cycle, share, most)
+    taken = apply_mix(packed, plan).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+
+
 def mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources at weights 3, 1, 2 takes of each document."""
     mixed = mix_documents(read_table(spark, root, "documents"))

@@ -172,6 +172,18 @@ def simhash_groups(
     )
 
 
+def first_of_groups(docs: DataFrame, words: int = 3) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    All columns stay.  Of rows that repeat an id one stays; rows without an
+    id are kept as they are.
+    """
+    groups = simhash_groups(docs.where("doc_id is not null"), words)
+    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.where("doc_id is null"))
+
+
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-identical documents: shingles of three words, two bits."""
     return simhash_groups(read_table(spark, root, "documents"))

@@ -195,6 +195,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
 
 def _measured(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
+    """The columns ``keep`` with the two measures of each text."""
+
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = model.automaton()
         for batch in batches:
@@ -203,9 +205,13 @@ def _measured(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
             columns = [*(batch.column(name) for name in keep), pa.array(total, pa.float64()), pa.array(density, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*keep, "total", "density"])
 
-    kept = docs.select("text", *keep)
-    schema = kept.drop("text").withColumns({"total": F.lit(0.0), "density": F.lit(0.0)}).schema
-    return kept.mapInArrow(measured, schema)
+    schema = docs.select(*keep).withColumns({"total": F.lit(0.0), "density": F.lit(0.0)}).schema
+    return docs.select(*dict.fromkeys(["text", *keep])).mapInArrow(measured, schema)
+
+
+def _score(model: ToxicityModel) -> F.Column:
+    constant, a, b = model.curve
+    return 1 / (1 + F.exp(-(F.lit(constant) + F.lit(a) * F.col("total") + F.lit(b) * F.col("density"))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -214,9 +220,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without any hit.  Repeated
     rows are scored each.
     """
-    constant, a, b = model.curve
-    score = 1 / (1 + F.exp(-(F.lit(constant) + F.lit(a) * F.col("total") + F.lit(b) * F.col("density"))))
-    return _measured(docs, model, "doc_id").select("doc_id", score.alias("score"))
+    return _measured(docs, model, "doc_id").select("doc_id", _score(model).alias("score"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    packed = docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"))
+    return _measured(packed, model, "doc").where(_score(model) < limit).select("doc.*")
 
 
 def held_out() -> F.Column:
