@@ -35,8 +35,9 @@ from tickfold.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_HALF = 6  # longest halves of pieces that a task remembers, in bytes
 LONG_WINDOW = 200  # bytes from which windows are merged by a heap
-KEPT_PIECES = 300_000  # encoded pieces remembered by a task
-BATCH_BYTES = 8 << 20
+KEPT_PIECES = 200_000  # encoded pieces remembered by a task
+KEPT_PARTS = 80_000  # the same for halves of pieces and pairs of tokens
+BATCH_BYTES = 4 << 20
 
 
 class BytePairCoder(dict):
@@ -115,7 +116,7 @@ class BytePairCoder(dict):
         """The encoding of two tokens' joined bytes; the pair itself if they fit."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= KEPT_PIECES:
+            if len(self.pairs) >= KEPT_PARTS:
                 self.pairs.clear()
             known = tuple(self.merged(self.bytes_of[left] + self.bytes_of[right]))
             self.pairs[left, right] = known
@@ -152,7 +153,7 @@ class BytePairCoder(dict):
         half = len(data) // 2
         out = self.join(self.tree(data[:half]), self.tree(data[half:]))
         if len(data) <= KEPT_HALF:
-            if len(self.halves) >= KEPT_PIECES:
+            if len(self.halves) >= KEPT_PARTS:
                 self.halves.clear()
             self.halves[data] = out
         return out
@@ -165,16 +166,6 @@ class BytePairCoder(dict):
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
-_coders: list[BytePairCoder] = []
-
-
-def _coder(ranks: dict[bytes, int]) -> BytePairCoder:
-    """The coder of this worker process, kept with what it remembers."""
-    if not _coders or _coders[0].ranks is not ranks:
-        _coders[:] = [BytePairCoder(ranks)]
-    return _coders[0]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file: base64 text and a number a line."""
     with open(path, "rb") as lines:
@@ -206,7 +197,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
     docs = docs.drop(ids_column)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        coder = BytePairCoder(shared.value)
         for batch in _in_slices(batches, text_column):
             ids = [coder.encode(text.as_py() or "") for text in batch.column(text_column)]
             yield batch.append_column(ids_column, pa.array(ids, pa.binary()))
@@ -221,7 +212,7 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids_column: str = "t
     docs = docs.drop(out_column)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        coder = BytePairCoder(shared.value)
         for batch in _in_slices(batches, ids_column):
             texts = [coder.decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist()) for ids in batch.column(ids_column)]
             yield batch.append_column(out_column, pa.array(texts, pa.binary()))
