@@ -32,10 +32,10 @@ def test_plan_without_ledger(spark):
 
 @pytest.mark.parametrize(
     "first_back, resume_back",
-    [(1, 1), (4, 2), (7, 7)],
+    [(1, 1), (6, 4), (9, 9)],
 )
 def test_plan_with_gaps(spark, first_back, resume_back):
-    led = _ledger(spark, [D - dt.timedelta(days=3), D - dt.timedelta(days=4)])
+    led = _ledger(spark, [D - dt.timedelta(days=n) for n in (2, 5, 6)])
     resume, scan, record = _plan(spark, led, D - dt.timedelta(days=first_back))
     assert resume == str(D - dt.timedelta(days=resume_back))
     assert scan == _days(D - dt.timedelta(days=resume_back + 1), D)
@@ -76,30 +76,30 @@ def test_padded_dates_and_bare_run_times(spark):
 def test_append_cases(spark, tmp_path):
     path = str(tmp_path / "ledger")
     none = spark.createDataFrame([], "source_date date")
-    assert L.append_to_ledger(spark, path, none, "2022-03-27 10:00:00") is False
+    assert L.append_to_ledger(spark, path, none, "2023-09-11 10:00:00") is False
     assert not os.path.exists(path)
-    new = spark.createDataFrame([(dt.date(2022, 3, 27),), (dt.date(2022, 3, 28),)], "source_date date")
-    assert L.append_to_ledger(spark, path, new, "2022-03-28 10:00:00")
-    more = spark.createDataFrame([(dt.date(2022, 3, 28),)], "source_date date")
-    assert L.append_to_ledger(spark, path, more, "2022-03-29 10:00:00")
+    new = spark.createDataFrame([(dt.date(2023, 9, 11),), (dt.date(2023, 9, 12),)], "source_date date")
+    assert L.append_to_ledger(spark, path, new, "2023-09-12 10:00:00")
+    more = spark.createDataFrame([(dt.date(2023, 9, 12),)], "source_date date")
+    assert L.append_to_ledger(spark, path, more, "2023-09-13 10:00:00")
     rows = sorted(tuple(r) for r in L.read_ledger(spark, path).collect())
     assert rows == [
-        ("2022-03-27", "2022-03-28 10:00:00"),
-        ("2022-03-28", "2022-03-28 10:00:00"),
-        ("2022-03-28", "2022-03-29 10:00:00"),
+        ("2023-09-11", "2023-09-12 10:00:00"),
+        ("2023-09-12", "2023-09-12 10:00:00"),
+        ("2023-09-12", "2023-09-13 10:00:00"),
     ]
 
 
 def test_append_rejects_wrong_header_before_writing(spark, tmp_path):
     # A deliberately broken ledger header, made up for the test.
     path = str(tmp_path / "ledger")
-    spark.createDataFrame([("2022-03-15", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
+    spark.createDataFrame([("2023-05-02", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
         "header", "true"
     ).csv(path)
     before = sorted(os.listdir(path))
-    new = spark.createDataFrame([(dt.date(2022, 3, 21),)], "source_date date")
+    new = spark.createDataFrame([(dt.date(2023, 5, 3),)], "source_date date")
     with pytest.raises(L.LedgerError):
-        L.append_to_ledger(spark, path, new, "2022-03-22 10:00:00")
+        L.append_to_ledger(spark, path, new, "2023-05-04 10:00:00")
     assert sorted(os.listdir(path)) == before
 
 
@@ -120,17 +120,14 @@ def test_compaction_keeps_plans(spark, tmp_path):
 
 HEADER = "ISIN,Mnemonic,SecurityDesc,SecurityType,Currency,SecurityID,Date,Time,StartPrice,MaxPrice,MinPrice,EndPrice,TradedVolume,NumberOfTrades"
 
-# One security over five days, each bar in its own hourly file; prices and volumes are made up for the test.
+# One security over four days, each bar in its own file; prices and volumes are made up for the test.
 FIXTURE = [
-    ("2022-03-15", "12:00", 20.19, 18.45, 18.20, 20.33, 877, "12"),
-    ("2022-03-16", "15:00", 18.27, 21.19, 18.27, 21.34, 987, "13"),
-    ("2022-03-17", "13:00", 20.21, 18.27, 18.21, 20.42, 633, "14"),
-    ("2022-03-17", "14:00", 18.27, 21.19, 18.27, 21.34, 455, "15"),
-    ("2022-03-18", "07:00", 20.58, 19.27, 18.89, 20.58, 9066, "16"),
-    ("2022-03-18", "08:00", 19.27, 21.14, 19.27, 21.14, 1220, "17"),
-    ("2022-03-19", "07:00", 23.58, 23.58, 23.58, 23.58, 1035, "07"),
-    ("2022-03-19", "08:00", 23.58, 24.22, 23.31, 24.34, 1028, "08"),
-    ("2022-03-19", "09:00", 24.22, 22.21, 22.21, 25.01, 1523, "09"),
+    ("2023-06-05", "09:00", 40.0, 41.0, 39.5, 41.2, 100, "09"),
+    ("2023-06-06", "10:30", 42.0, 40.0, 40.0, 42.5, 200, "10"),
+    ("2023-06-07", "09:15", 50.0, 51.5, 49.0, 52.0, 300, "09"),
+    ("2023-06-07", "16:45", 51.0, 48.0, 47.5, 51.25, 50, "16"),
+    ("2023-06-08", "08:00", 45.0, 46.0, 44.0, 46.5, 70, "08"),
+    ("2023-06-08", "15:59", 47.0, 44.4, 44.4, 47.2, 25, "15"),
 ]
 
 
@@ -140,8 +137,8 @@ def fixture_landing(tmp_path):
     for date, time, start, end, low, high, vol, nn in FIXTURE:
         folder = root / date
         folder.mkdir(parents=True, exist_ok=True)
-        line = f"AT0000A0E9W5,SANT,X,Common stock,EUR,1,{date},{time},{start},{high},{low},{end},{vol},1"
-        (folder / f"{date}_BINS_XETR{nn}.csv").write_text(HEADER + "\n" + line + "\n")
+        line = f"XS0000000017,TICK,X,Common stock,EUR,1,{date},{time},{start},{high},{low},{end},{vol},1"
+        (folder / f"{date}_BINS_XMKT{nn}.csv").write_text(HEADER + "\n" + line + "\n")
     return str(root)
 
 
@@ -149,38 +146,37 @@ def test_incremental_job_end_to_end(spark, tmp_path, fixture_landing):
     target = str(tmp_path / "reports")
     ledger_path = str(tmp_path / "meta")
     first = run_incremental_report(
-        spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19", dt.datetime(2022, 3, 20, 6, 0, 0)
+        spark, fixture_landing, target, ledger_path, "2023-06-07", "2023-06-08", dt.datetime(2023, 6, 9, 6, 0, 0)
     )
-    assert first.resume_date == "2022-03-17" and first.scan_dates[0] == "2022-03-16"
-    assert first.recorded_dates == ["2022-03-17", "2022-03-18", "2022-03-19"]
+    assert first.resume_date == "2023-06-07" and first.scan_dates[0] == "2023-06-06"
+    assert first.recorded_dates == ["2023-06-07", "2023-06-08"]
     report = spark.read.parquet(first.snapshot).orderBy("Date").collect()
     assert [(str(r["Date"]), r["closing_price_eur"], r["change_prev_closing_pct"]) for r in report] == [
-        ("2022-03-17", 21.19, 10.62),
-        ("2022-03-18", 21.14, 1.83),
-        ("2022-03-19", 22.21, 14.58),
+        ("2023-06-07", 48.0, 19.05),
+        ("2023-06-08", 44.4, -10.0),
     ]
     again = run_incremental_report(
-        spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19", dt.datetime(2022, 3, 20, 7, 0, 0)
+        spark, fixture_landing, target, ledger_path, "2023-06-07", "2023-06-08", dt.datetime(2023, 6, 9, 7, 0, 0)
     )
     assert again.scan_dates == [] and again.snapshot is None
     later = run_incremental_report(
-        spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-21", dt.datetime(2022, 3, 22, 6, 0, 0)
+        spark, fixture_landing, target, ledger_path, "2023-06-07", "2023-06-10", dt.datetime(2023, 6, 11, 6, 0, 0)
     )
-    assert later.resume_date == "2022-03-20" and later.snapshot is None
-    assert later.recorded_dates == ["2022-03-20", "2022-03-21"]
+    assert later.resume_date == "2023-06-09" and later.snapshot is None
+    assert later.recorded_dates == ["2023-06-09", "2023-06-10"]
     recorded = L.read_ledger(spark, ledger_path).select(F.trim("source_date")).distinct().count()
-    assert recorded == 5
+    assert recorded == 4
 
 
 def test_job_validates_ledger_before_any_write(spark, tmp_path, fixture_landing):
     # A deliberately broken ledger header, made up for the test.
     target = str(tmp_path / "reports")
     ledger_path = str(tmp_path / "meta")
-    spark.createDataFrame([("2022-03-15", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
+    spark.createDataFrame([("2023-05-02", "x")], "source_date string, wrong_column string").coalesce(1).write.option(
         "header", "true"
     ).csv(ledger_path)
     with pytest.raises(L.LedgerError):
-        run_incremental_report(spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19")
+        run_incremental_report(spark, fixture_landing, target, ledger_path, "2023-06-07", "2023-06-08")
     assert not os.path.exists(target)
 
 
@@ -246,14 +242,14 @@ def test_failure_between_writes_is_repeated_by_the_next_run(spark, tmp_path, fix
     monkeypatch.setattr(incremental_etl, "append_to_ledger", broken_append)
     with pytest.raises(RuntimeError):
         run_incremental_report(
-            spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19", dt.datetime(2022, 3, 20, 6)
+            spark, fixture_landing, target, ledger_path, "2023-06-07", "2023-06-08", dt.datetime(2023, 6, 9, 6)
         )
     assert len(os.listdir(target)) == 1 and not os.path.exists(ledger_path)
     monkeypatch.undo()
     retry = run_incremental_report(
-        spark, fixture_landing, target, ledger_path, "2022-03-17", "2022-03-19", dt.datetime(2022, 3, 20, 7)
+        spark, fixture_landing, target, ledger_path, "2023-06-07", "2023-06-08", dt.datetime(2023, 6, 9, 7)
     )
-    assert retry.resume_date == "2022-03-17" and retry.snapshot is not None
+    assert retry.resume_date == "2023-06-07" and retry.snapshot is not None
     assert len(os.listdir(target)) == 2
 
 
@@ -268,8 +264,8 @@ def test_empty_ledger_folder_reads_as_empty(spark, tmp_path):
 
 def test_command_line_entry(spark, tmp_path, fixture_landing, capsys):
     args = ["--source", fixture_landing, "--target", str(tmp_path / "r"), "--ledger", str(tmp_path / "l"),
-            "--first-date", "2022-03-17", "--as-of", "2022-03-19", "--format", "csv"]
+            "--first-date", "2023-06-07", "--as-of", "2023-06-08", "--format", "csv"]
     summary = main(args)
-    assert summary.recorded_dates == ["2022-03-17", "2022-03-18", "2022-03-19"]
-    assert '"resume_date": "2022-03-17"' in capsys.readouterr().out
+    assert summary.recorded_dates == ["2023-06-07", "2023-06-08"]
+    assert '"resume_date": "2023-06-07"' in capsys.readouterr().out
     assert any(name.endswith(".csv") for name in os.listdir(summary.snapshot))

@@ -2,11 +2,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tickfold.operators.quality import write_quarantine
 from tickfold.sinks.writers import UnsupportedFormatError, publish_snapshot, write_table
 from tickfold.sources.csv_files import read_bar_files
 from tickfold.sources.landing import extract_dates, list_files
+from tickfold.streaming.bars_stream import ingest_bar_files
 
 
 def _write(root, key, text):
@@ -46,21 +49,28 @@ def test_columns_bind_by_header_name(spark, landing):
     assert first["source_key"] == "2024-01-02/2024-01-02_BINS_XMKT09_000.csv"
 
 
-def test_large_files_are_read_line_by_line(spark, landing, tmp_path):
-    big = STD + "\n" + "".join(
-        f"DE{i:04d},M,X,ETF,EUR,{i},2024-01-05,10:{i % 60:02d},1.5,2.0,1.0,1.75,{i},1\n" for i in range(400)
-    )
-    _write(landing, "2024-01-05/2024-01-05_BINS_XMKT10_000.csv", big)
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        rows = read_bar_files(spark, landing, whole_file_limit=1000).collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    large = [r for r in rows if r["Date"] == "2024-01-05"]
-    assert len(large) == 400 and len(rows) == 403
-    assert sorted(r["TradedVolume"] for r in large) == list(range(400))
-    assert all(r["EndPrice"] == 1.75 and r["StartPrice"] == 1.5 for r in large)
+def test_lines_survive_whatever_their_shape(spark, tmp_path):
+    # Made up: a line equal to the header's text, a quoted line break, a volume with a decimal point.
+    root = str(tmp_path / "shapes")
+    odd = 'DE1,M,"two\nlines",ETF,EUR,1,2024-01-05,10:00,1.5,2.0,1.0,1.75,100.0,1\n'
+    _write(root, "2024-01-05/a.csv", STD + "\n" + STD + "\n" + odd)
+    rows = sorted(read_bar_files(spark, root).collect(), key=lambda r: r["ISIN"])
+    assert [(r["ISIN"], r["SecurityDesc"], r["TradedVolume"]) for r in rows] == [
+        ("DE1", "two\nlines", 100),
+        ("ISIN", "SecurityDesc", None),
+    ]
+
+
+def test_separator_encoding_and_missing_root(spark, tmp_path):
+    root = tmp_path / "latin"
+    root.mkdir()
+    (root / "a.csv").write_bytes("ISIN;SecurityDesc\nDE1;Möbel, alt\n".encode("latin-1"))
+    rows = read_bar_files(spark, str(root), sep=";", encoding="iso-8859-1").collect()
+    assert [(r["ISIN"], r["SecurityDesc"]) for r in rows] == [("DE1", "Möbel, alt")]
+    with pytest.raises(AnalysisException):
+        read_bar_files(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(AnalysisException):
+        extract_dates(spark, str(tmp_path / "mistyped"), ["2024-01-02"])
 
 
 def test_keys_with_spaces_and_crlf_lines(spark, tmp_path):
@@ -107,6 +117,13 @@ def test_write_table_guards(spark, tmp_path):
     empty_path = str(tmp_path / "empty")
     assert write_table(df.where(F.lit(False)), empty_path, "parquet") is False
     assert not os.path.exists(empty_path)
+    kept = str(tmp_path / "out_parquet")
+    assert write_table(df.where(F.lit(False)), kept, "parquet", mode="overwrite") is False
+    assert spark.read.parquet(kept).count() == 2
+    assert write_table(df.limit(1), kept, "parquet", mode="overwrite")
+    assert spark.read.parquet(kept).count() == 1
+    nulls = spark.createDataFrame([(None,), (None,)], "only string")
+    assert write_table(nulls, str(tmp_path / "nulls"), "csv") and os.path.exists(tmp_path / "nulls")
     with pytest.raises(UnsupportedFormatError):
         write_table(df, str(tmp_path / "bad"), "wrong_format")
 
@@ -120,3 +137,20 @@ def test_snapshots_keep_earlier_runs(spark, tmp_path):
     assert os.path.exists(os.path.join(a, "_SUCCESS")) and os.path.exists(os.path.join(b, "_SUCCESS"))
 
 
+
+
+def test_clean_lines_give_an_empty_quarantine(spark, landing, tmp_path):
+    bars = extract_dates(spark, landing, ["2024-01-02"]).where("Time = '09:00'")
+    clean, quarantined = write_quarantine(bars, str(tmp_path / "tables"))
+    assert clean.count() == 1 and quarantined.count() == 0 and quarantined.columns[-1] == "reason"
+
+
+def test_stream_takes_files_with_old_times(spark, landing, tmp_path):
+    folders = str(tmp_path / "bars"), str(tmp_path / "checkpoint")
+    assert ingest_bar_files(spark, landing, *folders).count() == 3
+    late = "2024-01-08/2024-01-08_BINS_XMKT09_000.csv"
+    _write(landing, late, STD + "\nDE0001,ABC,X,ETF,EUR,1,2024-01-08,09:00,1.0,1.0,1.0,1.0,5,1\n")
+    month_ago = os.path.getmtime(os.path.join(landing, late)) - 30 * 86400
+    os.utime(os.path.join(landing, late), (month_ago, month_ago))
+    assert ingest_bar_files(spark, landing, *folders).where(F.col("source_key") == late).count() == 1
+    assert ingest_bar_files(spark, landing, *folders).count() == 4

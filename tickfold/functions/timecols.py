@@ -27,12 +27,13 @@ def parse_date(c: str | Column) -> Column:
 
 
 def minute_of_day(c: str | Column) -> Column:
-    """Minute of the day of ``H:MM`` or ``HH:MM`` text; null otherwise."""
+    """Minute of the day (0 to 1439) of ``H:MM`` or ``HH:MM`` text; null otherwise."""
     c = _col(c)
     n = F.length(c)
     shaped = n.isin(4, 5) & (F.substring(c, -3, 1) == ":")
     hours = F.when(n == 5, F.substring(c, 1, 2)).otherwise(F.substring(c, 1, 1)).try_cast("int")
-    return F.when(shaped, hours * 60 + F.substring(c, -2, 2).try_cast("int"))
+    minutes = F.substring(c, -2, 2).try_cast("int")
+    return F.when(shaped & hours.between(0, 23) & minutes.between(0, 59), hours * 60 + minutes)
 
 
 def hour_of_day(c: str | Column) -> Column:

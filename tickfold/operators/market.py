@@ -176,9 +176,12 @@ def heavy_hitters(bars: DataFrame, top: int = 20) -> DataFrame:
 def sample_bars(bars: DataFrame, fraction: float = 0.01, seed: int = 20240102) -> DataFrame:
     """A Bernoulli sample of bar lines: each line kept independently with ``fraction``.
 
-    The same seed over the same input files gives the same sample.
+    ``bars`` is a table read from Parquet files.  A line is kept by a hash of
+    its file, its row in the file and the seed, so the same files and seed give
+    the same sample however the read is split.
     """
-    return bars.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return bars.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 def market_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:

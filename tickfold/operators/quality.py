@@ -119,13 +119,16 @@ def quarantine(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def write_quarantine(bars: DataFrame, target: str) -> tuple[str, str]:
-    """Write clean and quarantined lines as two tables under ``target``.
+def write_quarantine(bars: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean and quarantined lines under ``target``; returns both tables.
 
-    Returns the folders of the clean and the quarantined table.
+    Either may be empty: the folder of an outcome that no line has is missing.
     """
-    quarantine_outcomes(bars).write.mode("errorifexists").partitionBy("outcome").parquet(target)
-    return f"{target}/outcome=clean", f"{target}/outcome=quarantined"
+    outcomes = quarantine_outcomes(bars)
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    written = bars.sparkSession.read.schema(outcomes.schema).parquet(target)
+    clean = written.where("outcome = 'clean'").select(*BARS_COLUMNS)
+    return clean, written.where("outcome = 'quarantined'").select(*BARS_COLUMNS, "reason")
 
 
 def quality_summary(bars: DataFrame) -> DataFrame:
@@ -162,8 +165,7 @@ def duplicate_bars_job(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the clean and quarantined tables to a new work folder; returns the quarantined one."""
     target = work_dir(spark, "quarantine") + "/tables"
-    _, quarantined_path = write_quarantine(read_bars(spark, root), target)
-    return spark.read.parquet(quarantined_path).select(*BARS_COLUMNS, "reason")
+    return write_quarantine(read_bars(spark, root), target)[1]
 
 
 def bar_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,8 @@ def csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily report written as CSV and read back."""
     report = _report(spark, root)
     path = work_dir(spark, "report-csv") + "/report"
-    write_table(report, path, "csv")
+    if not write_table(report, path, "csv"):
+        return report
     return spark.read.options(**CSV_OPTIONS).schema(report.schema).csv(path)
 
 
@@ -36,8 +37,7 @@ def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily report written as Parquet and read back."""
     report = _report(spark, root)
     path = work_dir(spark, "report-parquet") + "/report"
-    write_table(report, path, "parquet")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if write_table(report, path, "parquet") else report
 
 
 def guarded_write_job(spark: SparkSession, root: str) -> DataFrame:
@@ -45,12 +45,11 @@ def guarded_write_job(spark: SparkSession, root: str) -> DataFrame:
     report = _report(spark, root)
     base = work_dir(spark, "report-guarded")
     write_table(report.where("Date < DATE '1900-01-01'"), f"{base}/empty", "parquet")
-    write_table(report, f"{base}/report", "parquet")
-    return spark.read.parquet(f"{base}/report")
+    return spark.read.parquet(f"{base}/report") if write_table(report, f"{base}/report", "parquet") else report
 
 
 def snapshot_publish_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily report published as a sorted, time-stamped snapshot and read back."""
     report = _report(spark, root)
     path = publish_snapshot(report, work_dir(spark, "report-snapshots"), SNAPSHOT_RUN_TIME, sort_by=["ISIN", "Date"])
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if path else report

@@ -48,10 +48,6 @@ def build_session(
         builder = builder.master(master)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    if master and master.startswith("local"):
-        # On a local file system one process lists folders faster than a
-        # listing job with a task per folder; clusters keep Spark's default.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():

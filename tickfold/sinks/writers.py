@@ -1,15 +1,19 @@
 """Writing reports: guarded CSV or Parquet output and time-stamped snapshots.
 
-An empty table writes nothing.  Rather than test for emptiness first (which
-would compute the whole report twice), the table is written once and the
-folder just written is removed again if it holds no row.
+An empty table writes nothing and leaves an earlier output alone.  The rows
+are counted while they are written, so the report is computed once; a new
+folder that turns out to hold no row is removed again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tickfold.session import checkpointed
+from tickfold.sources.csv_files import path_exists
 
 SUPPORTED_FORMATS = ("csv", "parquet")
 
@@ -38,18 +42,20 @@ def write_table(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists")
     """Write ``df`` to ``path`` as csv or parquet; returns False when it had no row.
 
     The format is checked before anything is written.  A table without rows
-    leaves no folder behind.
+    leaves no new folder behind and, with ``mode="overwrite"``, keeps what
+    was there.
     """
     if fmt not in SUPPORTED_FORMATS:
         raise UnsupportedFormatError(f"unsupported output format {fmt!r}; use one of {SUPPORTED_FORMATS}")
-    writer = df.write.mode(mode)
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-        back = df.sparkSession.read.options(**CSV_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
-        back = df.sparkSession.read.parquet(path)
-    if back.isEmpty():
+    replaces = path_exists(df.sparkSession, path)
+    if replaces and mode != "errorifexists":
+        df = checkpointed(df)
+        if df.isEmpty():
+            return False
+    rows = Observation()
+    writer = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else writer.parquet(path)
+    if not rows.get["rows"] and not replaces:
         _delete_own_output(df, path)
         return False
     return True
