@@ -34,7 +34,7 @@ CENTROIDS = 256  # of each half, at most
 VISITED = 1000  # vectors that a query is compared with, at least
 RECALL = 0.95  # share of the true neighbours that the trial queries must find
 TRIALS = 200  # trial queries, at most
-PART = 4096  # vectors of a cell that one task compares at a time
+PART = 4096  # vectors in a group of cells; larger groups are compared in parts
 
 
 def _nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -148,6 +148,10 @@ def nearest_vectors(
     for cell, held in indexed.groupBy("cell").count().collect():
         size[cell] = held
 
+    # Neighbouring cells share a group, so that a query gets one short list
+    # from each group and not from each cell.
+    group_of = (np.cumsum(size) - size) // PART
+    parts_of = np.maximum(1, -(-np.bincount(group_of, size).astype(np.int64) // (2 * PART)))
     visited = _enough(indexed, sample, books, size, k, recall)
 
     def visit(batches):
@@ -157,39 +161,43 @@ def nearest_vectors(
                 distance = [
                     (book**2).sum(axis=1) - 2 * part @ book.T for part, book in zip((points[:, :half], points[:, half:]), books)
                 ]
-                cells = [cells_in_order(a, b, size, visited + k + 1) for a, b in zip(*distance)]
-                out = batch.loc[np.repeat(batch.index, [len(c) for c in cells])]
-                cell = np.concatenate(cells).astype(np.int64)
-                # Large cells are compared in parts, by different tasks.
-                parts = -(-size[cell] // PART)
-                out = out.loc[:].reset_index(drop=True).assign(cell=cell)
-                out = out.loc[np.repeat(out.index, parts)]
-                yield out.assign(part=np.concatenate([np.arange(p) for p in parts]))
+                rows = []
+                for i, (first, second) in enumerate(zip(*distance)):
+                    cells = np.array(cells_in_order(first, second, size, visited + k + 1), np.int64)
+                    for group in np.unique(group_of[cells]):
+                        own = cells[group_of[cells] == group]
+                        rows += [(i, group, part, own) for part in range(parts_of[group])]
+                at, group, part, cells = zip(*rows)
+                out = batch.iloc[list(at)].reset_index(drop=True)
+                yield out.assign(group=group, part=part, cells=cells)
 
     asked = read(queries).dropDuplicates(["vec_id"]).where(F.size("vector") == lengths.length)
-    visits = asked.mapInPandas(visit, "vec_id long, vector array<double>, cell long, part long")
-    sizes = spark.createDataFrame([(int(c), int(-(-size[c] // PART))) for c in np.flatnonzero(size)], "cell long, parts long")
-    parts = indexed.join(F.broadcast(sizes), "cell").select(
-        "vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part")
+    visits = asked.mapInPandas(visit, "vec_id long, vector array<double>, group long, part long, cells array<long>")
+    # One row for each non-empty cell, at most CENTROIDS squared.
+    groups = [(int(c), int(group_of[c]), int(parts_of[group_of[c]])) for c in np.flatnonzero(size)]
+    groups = spark.createDataFrame(groups, "cell long, group long, parts long")
+    parts = indexed.join(F.broadcast(groups), "cell").select(
+        "vec_id", "vector", "cell", "group", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part")
     )
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asked) and len(held):
             held = held.sort_values("vec_id", ignore_index=True)
-            ids, rows, vectors = held["vec_id"].to_numpy(), matrix(held["vector"]), matrix(asked["vector"])
+            ids, cell = held["vec_id"].to_numpy(), held["cell"].to_numpy()
+            rows, vectors = matrix(held["vector"]), matrix(asked["vector"])
             all_near = unit(vectors) @ unit(rows).T
-            for query, vector, near in zip(asked["vec_id"], vectors, all_near):
-                near[ids == query] = -2
+            for query, vector, near, cells in zip(asked["vec_id"], vectors, all_near, asked["cells"]):
+                near[(ids == query) | ~np.isin(cell, cells)] = -2
                 # All that may be among the k best, up to rounding.
                 least = np.partition(near, -k)[-k] if len(near) > k else -2
-                some = np.flatnonzero((near >= least - 1e-9) & (ids != query))
+                some = np.flatnonzero((near >= least - 1e-9) & (near > -2))
                 score = cosines(vector[None], rows[some])
                 best = np.lexsort((ids[some], -score))[:k]
                 found.append((np.full(len(best), query), ids[some][best], score[best]))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    keys = ["cell", "part"]
+    keys = ["group", "part"]
     found = visits.groupBy(*keys).cogroup(parts.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
