@@ -28,8 +28,7 @@ ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]+"
 # Letters and digits mixed, 20 characters or more, as encoded keys have them.
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-# Patterns that a text must match to be worth a closer look; each is cheap.
-WORTH = {ASSIGN: r"(?i)(?:password|passwd|secret|token|api_?key)[\"' :=]", ACCESS: ACCESS, HEX: "[0-9a-f]{16}", TOKEN: TOKEN}
+NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "random")
 ALPHABETS = {
     "^(?:[0-9a-f_-]+|[0-9A-F_-]+)$": "0123456789abcdef",
@@ -42,6 +41,22 @@ FALSE_SHARE = 0.01  # of false findings among the added ones
 NO_SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def _has_name(text: Column) -> Column:
+    """Whether a text holds one of ``NAMES`` in any case."""
+    found = lambda low: F.greatest(*(F.contains(low, F.lit(name)) for name in NAMES))
+    return F.transform(F.array(F.lower(text)), found)[0]
+
+
+# What a text must hold to be worth a search for a pattern, cheap to find out.
+# In a token of 20 characters, ten stand before or after each of its digits.
+WORTH = {
+    ASSIGN: _has_name,
+    ACCESS: lambda text: F.contains(text, F.lit("AKIA")),
+    HEX: lambda text: text.rlike("[0-9a-f]{16}"),
+    TOKEN: lambda text: text.rlike("[0-9](?:[A-Za-z0-9+/_-]{10}|(?<=[A-Za-z0-9+/_-]{10}[0-9]))"),
+}
+
+
 def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Start, end and text of each match, in characters; value is the group."""
     found = F.arrays_zip(
@@ -59,7 +74,7 @@ def _spans(text: Column, pattern: str, group: int = 0) -> Column:
 
     # The last gap has no match after it.
     spans = F.aggregate(F.filter(found, lambda one: one["match"].isNotNull()), empty, add, lambda s: s["spans"])
-    return F.when(text.rlike(WORTH[pattern]), spans).otherwise(F.array().cast(NO_SPANS))
+    return F.when(WORTH[pattern](text), spans).otherwise(F.array().cast(NO_SPANS))
 
 
 def _normal_tail(z: Column) -> Column:
