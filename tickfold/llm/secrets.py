@@ -24,8 +24,8 @@ from tickfold.session import checkpointed
 from tickfold.sources.tables import read_table
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS = "AKIA[A-Z0-9]+"
-HEX = "[0-9a-f]+"
+ACCESS = "AKIA[A-Z0-9]{14,}"
+HEX = "[0-9a-f]{16,}"
 # Letters and digits mixed, 20 characters or more, as encoded keys have them.
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -59,17 +59,20 @@ WORTH = {
 
 def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Start, end and text of each match, in characters; value is the group."""
-    found = F.arrays_zip(
+    columns = [
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-    )
+    ]
+    if group:
+        columns.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    found = F.arrays_zip(*columns)
+    value = "value" if group else "match"
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
 
     def add(state: Column, one: Column) -> Column:
         start = state["at"] + F.length(one["gap"])
         end = start + F.length(one["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), one["value"].alias("value"))
+        span = F.struct(start.alias("start"), end.alias("end"), one[value].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     # The last gap has no match after it.
@@ -154,8 +157,7 @@ def find_secrets(
     text = F.coalesce(F.col(text_column), F.lit(""))
     kind_of = lambda i, spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(i).alias("kind"), s["end"].alias("end")))
     assign = F.filter(_spans(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= 12)
-    access = F.filter(_spans(text, ACCESS), lambda s: s["end"] - s["start"] >= 18)
-    hexes = F.filter(_spans(text, HEX), lambda s: s["end"] - s["start"] >= 16)
+    access, hexes = _spans(text, ACCESS), _spans(text, HEX)
     tokens = F.transform(
         _spans(text, TOKEN), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _looks_random(s["value"]).alias("test"))
     )
