@@ -23,20 +23,23 @@ LINES = 3  # mean number of lines in a chunk
 
 def _chunks(text: Column, mean_lines: int) -> Column:
     """The chunks of a text, in order; joined by line feeds they give it back."""
-    lines = F.split(text, "\n", -1)
-
-    def cut(lines: Column) -> Column:
-        # Line i ends a chunk if the hash of lines i - 1 and i is in the class.
-        before = F.concat(F.array(F.lit("")), F.slice(lines, 1, F.size(lines) - 1))
-        rolled = F.zip_with(before, lines, lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
-        inner = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.element_at(rolled, i) | (i == F.size(lines)))
-        starts = F.concat(F.array(F.lit(0)), inner)
-        return F.zip_with(
-            F.slice(starts, 1, F.size(inner)), inner, lambda a, b: F.array_join(F.slice(lines, a + 1, b - a), "\n")
-        )
 
-    # A one-element array binds the split lines, so they are computed once.
-    return F.element_at(F.transform(F.array(lines), cut), 1)
+    def ends(lines: Column) -> Column:
+        # A line ends a chunk if the hash of it and the line before is in the class.
+        rolled = lambda line, i: F.xxhash64(F.coalesce(F.get(lines, i - 1), F.lit("")), line)
+        last = lambda line, i: (F.pmod(rolled(line, i), F.lit(mean_lines)) == 0) | (i == F.size(lines) - 1)
+        found = F.transform(lines, lambda line, i: F.when(last(line, i), i + 1))
+        return F.struct(lines.alias("lines"), F.filter(found, lambda end: end.isNotNull()).alias("ends"))
+
+    def cut(given: Column) -> Column:
+        def chunk(end: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(given["ends"], i - 1), F.lit(0))
+            return F.array_join(F.slice(given["lines"], start + 1, end - start), "\n")
+
+        return F.transform(given["ends"], chunk)
+
+    # One-element arrays bind the lines and their ends, so they are computed once.
+    return F.element_at(F.transform(F.transform(F.array(F.split(text, "\n", -1)), ends), cut), 1)
 
 
 def remove_repeated_lines(
