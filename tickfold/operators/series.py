@@ -9,7 +9,6 @@ security, a size bounded by the calendar rather than by trading activity.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,18 +145,19 @@ def _ema_over_sorted_rows(alpha: float):
     """
 
     def run(batches):
-        last_isin, ema = None, 0.0
+        carried = pd.DataFrame({"ISIN": [], "open": []})
         for pdf in batches:
-            isin = pdf["ISIN"].to_numpy()
-            x = pdf["open"].to_numpy(dtype=np.float64)
-            out = np.empty_like(x)
-            for i in range(len(x)):
-                if isin[i] != last_isin:
-                    ema, last_isin = x[i], isin[i]
-                else:
-                    ema = alpha * x[i] + (1.0 - alpha) * ema
-                out[i] = ema
-            yield pd.DataFrame({"ISIN": pdf["ISIN"], "Date": pdf["Date"], "opening_price_eur": x, "ema_open_20d": out})
+            if pdf.empty:
+                continue
+            # A security that goes on from the last batch starts at its last average.
+            carried = carried[carried["ISIN"] == pdf["ISIN"].iloc[0]]
+            rows = pd.concat([carried, pdf[["ISIN", "open"]]], ignore_index=True) if len(carried) else pdf.reset_index(drop=True)
+            averages = rows.groupby("ISIN", sort=False, dropna=False)["open"].ewm(alpha=alpha, adjust=False).mean()
+            ema = averages.droplevel(0).sort_index().to_numpy()
+            carried = pd.DataFrame({"ISIN": [pdf["ISIN"].iloc[-1]], "open": [ema[-1]]})
+            yield pd.DataFrame(
+                {"ISIN": pdf["ISIN"], "Date": pdf["Date"], "opening_price_eur": pdf["open"], "ema_open_20d": ema[-len(pdf) :]}
+            )
 
     return run
 
