@@ -66,7 +66,7 @@ def reconcile(published: DataFrame, bars: DataFrame) -> DataFrame:
     both sides to two decimals; nulls compare equal.
     """
     p = consolidated_snapshots(published)
-    last_published = p.agg(F.max("Date")).scalar()
+    last_published = published.agg(F.max(parse_date("Date"))).scalar()
     r = daily_report(bars, FIRST_REPORT_DATE).where(F.col("Date") <= last_published)
     names = DEFAULT_REPORT
     pairs = [
