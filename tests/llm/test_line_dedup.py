@@ -1,11 +1,11 @@
-"""Line chunks: whole texts come back, and repeats go once."""
+"""Repeated passages: whole texts come back, and repeats go once."""
 
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tickfold.llm.line_dedup import _chunks, remove_repeated_lines
+from tickfold.llm.line_dedup import _lines, remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, n_lines string, doc string, `odd.name` int"
 
@@ -27,30 +27,57 @@ def made_up(seed):
     return rows
 
 
-def test_chunks_give_the_text_back(spark):
-    rows = made_up(1) + [(900, ""), (901, "\n\n"), (902, "a\r\nb\n")]
-    got = table(spark, rows).select("text", F.array_join(_chunks(F.col("text"), 3), "\n").alias("again")).collect()
-    assert all(r.text == r.again for r in got)
+def plain_pass(rows):
+    """What is left of each text, and the number of lines that went."""
+    first, left = {}, {}
+    for doc, text in rows:
+        lines = text.split("\n")
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            at = first.setdefault(pair, (doc, i))
+            if at != (doc, i):
+                gone |= {i, i + 1} - ({at[1], at[1] + 1} if at[0] == doc else set())
+        left[doc] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone))
+    return left
+
+
+def test_lines_give_the_text_back(spark):
+    rows = made_up(1) + [(900, ""), (901, "\n\n"), (902, "a\r\nb\n"), (903, "\n \na\n\n\t\nb\n \n")]
+    got = table(spark, rows).select("doc_id", "text", _lines(F.col("text")).alias("lines")).collect()
+    assert all(r.text == "\n".join(r.lines) for r in got)
+    assert {r.doc_id: r.lines for r in got}[903] == ["\n ", "a\n\n\t", "b\n \n"]
 
 
 def test_matches_a_plain_pass(spark):
     rows = made_up(2)
-    df = table(spark, rows)
-    chunks = {r.doc_id: r.c for r in df.select("doc_id", _chunks(F.col("text"), 3).alias("c")).collect()}
-    seen, expected = set(), {}
-    for doc in sorted(chunks):
-        kept = [c for c in chunks[doc] if "\n" not in c or not (c in seen or seen.add(c))]
-        expected[doc] = ("\n".join(kept), len(chunks[doc]) - len(kept))
-    got = remove_repeated_lines(df).collect()
-    assert {r.doc_id: (r.text, r.n_removed_chunks) for r in got} == expected
+    got = remove_repeated_lines(table(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == plain_pass(rows)
     assert sum(r.n_removed_chunks for r in got) > 50
-    # A passage's inner lines stand once, but for chunks that own lines are part of.
+    # Whatever stands around a passage, each of its lines stays once.
     lines = Counter(line for r in got for line in r.text.split("\n"))
-    assert sum(n > 40 for line, n in lines.items() if line.startswith("passage")) == 0
+    assert {n for line, n in lines.items() if line.startswith("passage")} == {1}
     originals = dict(rows)
     assert all(r.n_lines == originals[r.doc_id].count("\n") + 1 for r in got)
 
 
+def test_short_passages_and_blank_lines(spark):
+    rows = [
+        (1, "own 1\nshared a\nshared b\nown 2"),
+        (2, "own 3\nshared a\nshared b"),
+        (3, "own 4\n\nshared a\n\nown 5\n\n\nown 6"),
+        (4, "own 7\n\nshared a\n\nown 8\n\n\nown 9"),
+        (5, "\n\nshared a\nshared b\n\n"),
+        (6, "la\nla\nla\nla\nla"),
+        (7, "la\nla\nla"),
+    ]
+    got = {r.doc_id: r for r in remove_repeated_lines(table(spark, rows)).collect()}
+    # Single lines between blank ones are no passage.
+    assert all(got[i].text == rows[i - 1][1] and got[i].n_removed_lines == 0 for i in (1, 3, 4))
+    assert (got[2].text, got[2].n_removed_lines, got[2].n_removed_chunks) == ("own 3", 2, 1)
+    assert (got[5].text, got[5].n_removed_lines) == ("", 6)
+    assert (got[6].text, got[6].n_removed_lines, got[7].text) == ("la\nla", 3, "")
+
+
 def test_odd_rows(spark):
     text = "\n".join(f"same line {i}" for i in range(12))
     rows = [(1, text), (1, text), (2, text), (None, "a\nb"), (3, None), (4, ""), (1, "another version\nof one")]

@@ -1,14 +1,15 @@
-"""Removal of multi-line chunks that occur in more than one place.
-
-A document is cut into chunks of whole lines.  A chunk ends after a line
-whose hash, rolled together with that of the line before, falls into a fixed
-class.  So boundaries depend on the lines around them alone, and a passage
-pasted into another document at another place is cut alike.
-
-Chunks are grouped by their text, which compares their bytes.  The first
-occurrence stays, the others go.  The aggregate combines copies before the
-shuffle, so a chunk that very many documents share burdens no task.  Only
-SQL functions are used.
+"""Removal of multi-line passages that occur in more than one place.
+
+Every run of two consecutive lines is a passage of its own, so a repeated
+stretch of any length is found wherever it starts, and what surrounds it
+doesn't matter: all its runs are repeated, and the first one that isn't ends
+it.  Blank lines belong to the line before them and never count as a line,
+or a single line between blank ones would be a passage.
+
+Passages are the same if their SHA-256 digests are.  The first occurrence
+stays, the others go.  The aggregate combines copies before the shuffle, so
+a passage that very many documents share burdens no task.  Only SQL
+functions are used.
 """
 
 from __future__ import annotations
@@ -18,94 +19,105 @@ from pyspark.sql import functions as F
 
 from tickfold.sources.tables import read_table
 
-LINES = 3  # mean number of lines in a chunk
+LINES = 2  # in the shortest passage that is removed
+
+
+def _lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it.
+
+    Joined by line feeds they give the text back.  Only the first can be
+    blank, if the text begins so.
+    """
+    return F.split(text, r"\n(?![^\S\n]*(?:\n|\z))", -1)
+
 
+def _digests(text: Column, least: int) -> Column:
+    """For each line the digest of the passage of ``least`` lines it begins, or null."""
 
-def _chunks(text: Column, mean_lines: int) -> Column:
-    """The chunks of a text, in order; joined by line feeds they give it back."""
+    def digests(lines: Column) -> Column:
+        def digest(line: Column, i: Column) -> Column:
+            # Blank lines after the passage are no part of it.
+            end = F.substring_index(F.get(lines, i + (least - 1)), "\n", 1)
+            passage = F.concat_ws("\n", F.slice(lines, i + 1, least - 1), end)
+            begins = (i <= F.size(lines) - least) & ((i > 0) | line.rlike(r"\S"))
+            return F.when(begins, F.unhex(F.sha2(passage, 256)))
 
-    def ends(lines: Column) -> Column:
-        # A line ends a chunk if the hash of it and the line before is in the class.
-        rolled = lambda line, i: F.xxhash64(F.coalesce(F.get(lines, i - 1), F.lit("")), line)
-        last = lambda line, i: (F.pmod(rolled(line, i), F.lit(mean_lines)) == 0) | (i == F.size(lines) - 1)
-        found = F.transform(lines, lambda line, i: F.when(last(line, i), i + 1))
-        return F.struct(lines.alias("lines"), F.filter(found, lambda end: end.isNotNull()).alias("ends"))
+        return F.transform(lines, digest)
 
-    def cut(given: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(given["ends"], i - 1), F.lit(0))
-            return F.array_join(F.slice(given["lines"], start + 1, end - start), "\n")
+    # A one-element array binds the lines, so they are computed once.
+    return F.element_at(F.transform(F.array(_lines(text)), digests), 1)
 
-        return F.transform(given["ends"], chunk)
 
-    # One-element arrays bind the lines and their ends, so they are computed once.
-    return F.element_at(F.transform(F.transform(F.array(F.split(text, "\n", -1)), ends), cut), 1)
+def _line_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, "\n", "")) + 1
 
 
 def remove_repeated_lines(
-    docs: DataFrame, mean_lines: int = LINES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, least: int = LINES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` without chunks of two or more lines seen before.
+    """``docs`` without passages of ``least`` (two or more) lines seen before.
 
-    Of equal chunks the one in the smallest id, and there the first, stays.
+    Of equal passages the one in the smallest id, and there the first, stays.
+    A line that goes always stands in an earlier place as well.
     All columns and rows of ``docs`` stay; ``text`` has what is left, and
     three columns say what went: ``n_lines``, ``n_removed_lines`` and
-    ``n_removed_chunks`` (columns of that name are replaced).
+    ``n_removed_chunks``, the number of unbroken stretches (columns of that
+    name are replaced).
 
-    Null texts stay null, and a text whose chunks all went is empty.  Rows
-    that repeat an id with the same text count as one document.  Null ids
-    come first: what they hold is removed elsewhere, never there.
+    Null texts stay null, and a text of which only blank lines are left is
+    empty.  Rows that repeat an id with the same text count as one document.
+    Null ids come first: what they hold is removed elsewhere, never there.
     """
     names = docs.columns
     doc_id, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
     version = F.xxhash64(text)
-    chunks = docs.select(
-        doc_id.alias("id"), version.alias("version"), F.posexplode(_chunks(text, mean_lines)).alias("place", "chunk")
-    ).where(F.instr("chunk", "\n") > 0)
-    hashed = F.xxhash64("chunk", F.octet_length("chunk"))
-    first = F.min(F.struct("id", "version", "place"))
-    same_text = chunks.groupBy("chunk").agg(first.alias("first"), F.max(F.struct("id", "version", "place")).alias("last"))
+    passages = docs.select(
+        doc_id.alias("id"), version.alias("version"), F.posexplode(_digests(text, least)).alias("place", "digest")
+    ).where("digest is not null")
+    own = F.struct("id", "version", "place")
     repeated = (
-        same_text.select(hashed.alias("hash"), "first", (F.col("first") != F.col("last")).alias("several"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("texts"), F.first("first").alias("first"), F.max("several").alias("several"))
-        # Two texts with one hash can't be told apart below, so both stay.
-        .where("several and texts = 1")
-        .select("hash", "first")
+        passages.groupBy("digest")
+        .agg(F.min(own).alias("first"), F.max(own).alias("last"))
+        .where("first != last")
+        .select("digest", "first")
     )
+    # A passage that overlaps its first occurrence leaves that one's lines.
+    overlaps = (F.col("first.id") == F.col("id")) & (F.col("first.version") == F.col("version"))
+    start = F.when(overlaps, F.greatest("place", F.col("first.place") + least)).otherwise(F.col("place"))
     gone = (
-        chunks.where("id is not null")
-        .select("id", "version", "place", hashed.alias("hash"))
-        .join(repeated, "hash")
+        passages.where("id is not null")
+        .join(repeated, "digest")
         .where("first != struct(id, version, place)")
+        .select("id", "version", F.explode(F.sequence(start + 1, F.col("place") + least)).alias("line"))
         .groupBy("id", "version")
-        .agg(F.collect_set(F.col("place") + 1).alias("gone"))
+        .agg(F.array_sort(F.collect_set("line")).alias("gone"))
     )
     joined = docs.select(doc_id.alias("id"), version.alias("version"), F.struct(*(F.col(f"`{n}`") for n in names)).alias("doc"))
     joined = joined.join(gone, ["id", "version"], "left")
     text = F.col("doc").getField(text_column)
 
-    def keep(chunks: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(1), F.size(chunks)), F.col("gone"))
-        size = F.aggregate(
-            F.col("gone"), F.lit(0), lambda n, i: n + F.size(F.split(F.element_at(chunks, i), "\n", -1))
-        )
-        return F.struct(F.array_join(F.transform(left, lambda i: F.element_at(chunks, i)), "\n").alias("text"), size.alias("lines"))
+    def keep(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("gone"))
+        return F.array_join(F.transform(left, lambda i: F.element_at(lines, i)), "\n")
 
-    kept = F.when(F.col("gone").isNotNull(), F.element_at(F.transform(F.array(_chunks(text, mean_lines)), keep), 1))
+    blank_to_empty = lambda kept: F.when(kept.rlike(r"\S"), kept).otherwise("")
+    kept = F.element_at(F.transform(F.transform(F.array(_lines(text)), keep), blank_to_empty), 1)
+    left = F.when(F.col("kept") == "", 0).otherwise(_line_count(F.col("kept")))
+    stretches = F.filter("gone", lambda line, i: ~F.get("gone", i - 1).eqNullSafe(line - 1))
     added = {
-        "n_lines": F.coalesce(F.length(text) - F.length(F.translate(text, "\n", "")) + 1, F.lit(0)).cast("long"),
-        "n_removed_lines": F.coalesce(F.col("kept.lines"), F.lit(0)).cast("long"),
-        "n_removed_chunks": F.coalesce(F.size("gone"), F.lit(0)).cast("long"),
+        "n_lines": F.coalesce(_line_count(text), F.lit(0)).cast("long"),
+        "n_removed_lines": F.coalesce(_line_count(text) - left, F.lit(0)).cast("long"),
+        "n_removed_chunks": F.coalesce(F.size(stretches), F.lit(0)).cast("long"),
     }
-    own = [
-        F.coalesce(F.col("kept.text"), text).alias(n) if n == text_column else F.col("doc").getField(n).alias(n)
+    columns = [
+        F.coalesce("kept", text).alias(n) if n == text_column else F.col("doc").getField(n).alias(n)
         for n in names
         if n not in added
     ]
-    return joined.withColumn("kept", kept).select(*own, *(column.alias(n) for n, column in added.items()))
+    joined = joined.withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
+    return joined.select(*columns, *(column.alias(n) for n, column in added.items()))
 
 
 def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the multi-line chunks that stand in an earlier one."""
+    """Every document without the multi-line passages that stand in an earlier one."""
     return remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
