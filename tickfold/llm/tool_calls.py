@@ -12,7 +12,7 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.session import checkpointed
@@ -86,6 +86,36 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return calls.select(*CALL).join(steps, CALL, "left")
 
 
+def _numbered(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """``rows`` with an id, those that share one numbered from 1 in the given order.
+
+    ``shared`` says whether there are several, ``first`` is true for the first
+    one and otherwise null, so that no other row joins on it.
+    """
+    same_id = Window.partitionBy(*CALL).orderBy(*order)
+    numbered = rows.where("conv_id is not null and call_id is not null").select(
+        "*", F.row_number().over(same_id).alias("number"), F.lead(F.lit(True), 1, False).over(same_id).alias("more")
+    )
+    first = F.when(F.col("number") == 1, True).alias("first")
+    return numbered.select("*", (F.col("more") | (F.col("number") > 1)).alias("shared"), first).drop("more")
+
+
+def _without_id(rows: DataFrame) -> DataFrame:
+    """The other ``rows``, with the same columns."""
+    return rows.where("conv_id is null or call_id is null").select(
+        "*", F.lit(None).cast("int").alias("number"), F.lit(False).alias("shared"), F.lit(None).cast("boolean").alias("first")
+    )
+
+
+def _call_keys(calls: DataFrame) -> DataFrame:
+    """Calls as ``call_steps`` takes them, with ids of their own for repeats.
+
+    A used id means the first call that has it.
+    """
+    uses = F.transform("uses", lambda used: F.concat(F.lit("1:"), used))
+    return calls.select("conv_id", F.concat_ws(":", "number", "call_id").alias("call_id"), uses.alias("uses"))
+
+
 def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One canonical JSON text for each message, call and result.
 
@@ -94,32 +124,34 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     needs).  ``results``: conv_id, call_id, content.  ``tools``, a table of
     bounded size: tool, properties (map of names to JSON types), required.
 
-    Returns conv_id, turn, step, call_id, kind (message, call or result),
-    faults and json.  Ordered by turn, step, call_id and kind, the rows of a
-    conversation are its transcript; a message sorts before the calls of its
-    turn, a call before its result.
+    Returns conv_id, turn, step, call_id, number, kind (message, call or
+    result), faults and json.  Ordered by turn, step, call_id, number and
+    kind, the rows of a conversation are its transcript; a message sorts
+    before the calls of its turn, a call before its result.
 
-    Of calls that share an id the one of the earliest turn stands, with the
-    fault ``repeated id``; of results, the smallest text.  Calls without a
-    result and results without a call stay, with a fault that says so.
+    Calls that share an id are numbered from the earliest turn on, results
+    that share one by their text, and all have the fault ``repeated id``.
+    Only the first call and the first result are linked.  Calls without a
+    linked result and results without a linked call have a fault that says so.
     Null roles and texts are left out of the JSON.  Calls and results without
     an id can't be linked: each keeps its row and a fault.
     """
-    first = F.min(F.struct("turn", "tool", "arguments", "uses")).alias("first")
-    own = calls.where("conv_id is not null and call_id is not null").groupBy(*CALL).agg(first, F.count("*").alias("n"))
-    own = checkpointed(own.select(*CALL, "first.*", "n"))
-    answers = results.groupBy(*CALL).agg(F.min("content").alias("content"), F.count("*").alias("answers"))
-    without_id = calls.where("conv_id is null or call_id is null").select(
-        *CALL, "turn", "tool", "arguments", "uses", F.lit(1).cast("long").alias("n"), F.lit(0).alias("step")
+    calls = calls.select(*CALL, "turn", "tool", "arguments", "uses")
+    own = checkpointed(_numbered(calls, "turn", "tool", "arguments", "uses"))
+    steps = call_steps(_call_keys(own)).select(
+        "conv_id", F.substring_index("call_id", ":", 1).cast("int").alias("number"), F.expr("substr(call_id, instr(call_id, ':') + 1)").alias("call_id"), "step"
     )
+    results = results.select(*CALL, "content")
+    answers = _numbered(results, F.col("content").asc_nulls_last()).unionByName(_without_id(results))
+    answers = answers.select(*CALL, "first", "content", F.col("number").alias("answer_number"), F.col("shared").alias("answer_shared"))
     linked = (
-        own.join(call_steps(own), CALL)
-        .unionByName(without_id)
-        .join(answers, CALL, "full")
+        own.join(steps, [*CALL, "number"])
+        .unionByName(_without_id(calls).withColumn("step", F.lit(0)))
+        .join(answers, [*CALL, "first"], "full")
         .join(F.broadcast(tools.groupBy("tool").agg(F.first("properties").alias("properties"), F.first("required").alias("required"))), "tool", "left")
     )
     fault = lambda when, text: F.when(when, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
-    is_call, is_answer = F.col("n").isNotNull(), F.col("answers").isNotNull()
+    is_call, is_answer = F.col("shared").isNotNull(), F.col("answer_shared").isNotNull()
     call = F.struct(
         F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")).alias("arguments"),
         F.col("call_id").alias("id"),
@@ -129,7 +161,7 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
         F.lit("call").alias("kind"),
         F.concat(
             argument_faults(F.col("arguments"), F.col("properties"), F.col("required")),
-            fault(F.col("n") > 1, "repeated id"),
+            fault(F.col("shared"), "repeated id"),
             fault(F.col("call_id").isNull(), "no id"),
             fault(is_call & F.col("step").isNull(), "uses itself"),
             fault(~is_answer, "no result"),
@@ -138,14 +170,15 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     )
     answer_row = F.struct(
         F.lit("result").alias("kind"),
-        fault(~is_call, "no call").alias("faults"),
+        F.concat(fault(F.col("answer_shared"), "repeated id"), fault(~is_call, "no call")).alias("faults"),
         F.to_json(F.struct("content", F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"))).alias("json"),
     )
     rows = F.filter(F.array(F.when(is_call, call_row), F.when(is_answer, answer_row)), lambda row: row.isNotNull())
-    order = ["conv_id", F.col("turn").cast("long").alias("turn"), F.col("step").cast("int").alias("step"), "call_id"]
+    order = ["conv_id", F.col("turn").cast("long").alias("turn"), F.col("step").cast("int").alias("step"), "call_id", F.coalesce("number", "answer_number").alias("number")]
     spoken = messages.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.lit(-1).alias("step"), F.lit(None).cast("string").alias("call_id"),
+        F.lit(None).cast("int").alias("number"),
         F.lit("message").alias("kind"), F.array().cast("array<string>").alias("faults"),
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"),
     )
-    return spoken.unionByName(linked.select(*order, F.explode(rows).alias("row")).select("conv_id", "turn", "step", "call_id", "row.*"))
+    return spoken.unionByName(linked.select(*order, F.explode(rows).alias("row")).select("conv_id", "turn", "step", "call_id", "number", "row.*"))
