@@ -26,3 +26,12 @@ def test_run_of_an_empty_table(spark, small_root, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_root, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.count("*")).first()[0] == 0
+
+
+def test_copies_leave_nothing_behind(spark, small_root):
+    # Made-up documents: each text stands twice, with lines of many kinds.
+    texts = ["\n".join(f"text {t} line {i}" for i in range(2 + t % 9)) for t in range(60)]
+    rows = [(n, text, len(text)) for n, text in enumerate(texts + texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.cut_repeated_lines(spark, docs, small_root)
+    assert sorted(tuple(r) for r in left.collect()) == rows[:60]
