@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from tickfold.llm.components import connected_components
-from tickfold.llm.simhash_dedup import fingerprint, golay_keys, simhash_groups
+from tickfold.llm.simhash_dedup import fingerprint, first_of_groups, golay_keys, simhash_groups
 from pyspark.sql import functions as F
 
 
@@ -79,3 +79,10 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in got} == roots(ids, pairs)
     assert len(got) == len(rows)
     assert simhash_groups(df.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(40)) for topic in ("sea", "hill", "road")]
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (5, texts[2]), (5, texts[2]), (6, texts[1]), (None, texts[1])]
+    left = first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(0, texts[1]), (1, texts[0]), (5, texts[1]), (5, texts[2])])

@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.components import connected_components
@@ -99,15 +99,20 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def simhash_fingerprints(docs: DataFrame, words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, fingerprint) with the 64 bits as a signed long."""
+    """(doc_id, version, fingerprint) with the 64 bits as a signed long.
+
+    ``version`` is a hash of the text, which tells rows of one id apart.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(2)], np.uint64)
+            columns = [batch.column(0), batch.column(1), pa.array(prints.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "fingerprint"])
 
-    columns = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return columns.mapInArrow(hashed, "doc_id long, fingerprint long")
+    text = F.col(text_column)
+    columns = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    return columns.mapInArrow(hashed, "doc_id long, version long, fingerprint long")
 
 
 def _links(prints: DataFrame) -> DataFrame:
@@ -144,6 +149,19 @@ def _links(prints: DataFrame) -> DataFrame:
     )
 
 
+def _groups(prints: DataFrame, first: Column) -> tuple[DataFrame, DataFrame]:
+    """(fingerprint, component) and (component, head), the least ``first`` of each component.
+
+    ``first`` is an aggregate over the rows of a fingerprint.
+    """
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(first.alias("first")))
+    links = _links(distinct.select("fingerprint"))
+    groups = distinct.join(
+        connected_components(links).select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left"
+    ).withColumn("component", F.coalesce("component", "fingerprint"))
+    return groups.select("fingerprint", "component"), groups.groupBy("component").agg(F.min("first").alias("head"))
+
+
 def simhash_groups(
     docs: DataFrame, words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -160,13 +178,8 @@ def simhash_groups(
     names a group unless all ids of the group are null.
     """
     prints = checkpointed(simhash_fingerprints(docs, words, id_column, text_column))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    links = _links(distinct.select("fingerprint"))
-    groups = distinct.join(
-        connected_components(links).select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left"
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    heads = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(heads, "component").select("fingerprint", "component_id")
+    groups, heads = _groups(prints, F.min("doc_id"))
+    named = groups.join(heads, "component").select("fingerprint", F.col("head").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -175,13 +188,15 @@ def simhash_groups(
 def first_of_groups(docs: DataFrame, words: int = 3) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    All columns stay.  Of rows that repeat an id one stays; rows without an
-    id are kept as they are.
+    All columns stay.  Of rows that repeat an id with the same text one stays;
+    different texts under one id count as different documents.  Rows without
+    an id are kept as they are.
     """
-    groups = simhash_groups(docs.where("doc_id is not null"), words)
-    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null"))
+    prints = checkpointed(simhash_fingerprints(docs.where("doc_id is not null"), words))
+    heads = _groups(prints, F.min(F.struct("doc_id", "version")))[1].select("head.*")
+    named = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
+    named = named.join(heads, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    return named.select("doc.*").union(docs.where("doc_id is null"))
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
