@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickfold.llm.byte_bpe import SPLIT_PATTERN, BytePairCoder, encode_texts, read_ranks, token_digests
+from tickfold.llm.byte_bpe import SPLIT_PATTERN, BytePairCoder, decode_tokens, encode_texts, read_ranks, token_digests
 
 RANK_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 RANKS = read_ranks(RANK_FILE)
@@ -58,5 +58,7 @@ def test_table(spark):
         assert row.n_tokens == len(own)
         assert row.ids_sha256 == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in own)).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
-    assert encode_texts(df, RANKS).columns == ["doc_id", "text", "token_ids"]
+    encoded = encode_texts(df, RANKS)
+    assert encoded.columns == ["doc_id", "text", "token_ids"]
+    assert all(row.decoded == (row.text or "").encode() for row in decode_tokens(encoded, RANKS).collect())
     assert token_digests(df.limit(0), RANK_FILE).count() == 0

@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from struct import pack
 
@@ -220,15 +221,44 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids_column: str = "t
     return docs.mapInArrow(decoded, docs.withColumn(out_column, F.lit(b"")).schema)
 
 
+def coded_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text") -> DataFrame:
+    """Replace each whole text by its token ids, checked by decoding them again.
+
+    One pass over the texts, which don't come back from it.  Three columns
+    take the text's place, and that of columns with their names:
+    ``token_ids`` as from ``encode_texts``, ``restored``, whether they decode
+    to the very bytes of the text, and ``decoded_sha256``, the digest of the
+    decoded bytes.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    added = ("token_ids", "restored", "decoded_sha256")
+    docs = docs.drop(*(set(added) - {text_column}))
+    kept = [name for name in docs.columns if name != text_column]
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = BytePairCoder(shared.value)
+        for batch in _in_slices(batches, text_column):
+            rows = []
+            for text in batch.column(text_column):
+                text = text.as_py() or ""
+                ids = coder.encode(text)
+                back = coder.decode(np.frombuffer(ids, "<u4").tolist())
+                rows.append((ids, back == text.encode(), sha256(back).hexdigest()))
+            ids, restored, digests = zip(*rows)
+            columns = [pa.array(ids, pa.binary()), pa.array(restored), pa.array(digests)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *columns], [*kept, *added])
+
+    schema = docs.select(*(f"`{name}`" for name in kept), F.lit(b"").alias(added[0]), F.lit(True).alias(added[1]), F.lit("").alias(added[2])).schema
+    return docs.mapInArrow(coded, schema)
+
+
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Number of tokens of each document, and digests of its ids and decoded bytes."""
-    ranks = read_ranks(rank_file)
-    coded = decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
-    return coded.select(
+    return coded_texts(docs.select("doc_id", "text"), read_ranks(rank_file)).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 
