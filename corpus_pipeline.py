@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from tickfold.llm.byte_bpe import coded_texts, read_ranks
 from tickfold.llm.line_dedup import remove_repeated_lines
 from tickfold.llm.mixing import mixed_documents
 from tickfold.llm.simhash_dedup import first_of_groups
@@ -54,11 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = decode_tokens(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return coded.select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", same.alias("restored")
-    )
+    coded = coded_texts(docs.select("doc_id", "lang", "source", "text"), ranks)
+    return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "restored")
 
 
 STAGES = [
