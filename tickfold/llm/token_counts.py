@@ -12,7 +12,7 @@ such common boundaries.  An overlap without one, as in a very long run of
 letters, is widened until it has one or reaches the end of the text.
 
 White space always ends a word, so what stands between it is encoded once
-and remembered, which makes counting some thirty times faster than encoding.
+and remembered, which makes counting several times faster than encoding.
 """
 
 from __future__ import annotations
@@ -33,9 +33,13 @@ from tickfold.sources.tables import read_table
 CHUNK = 1 << 15  # characters encoded at once
 OVERLAP = 256  # characters that neighbouring chunks share at first
 LONG_RUN = 64  # characters without white space from which word starts inside a run are looked up
-KEPT_RUNS = 200_000  # runs remembered by a task
+KEPT_CHARACTERS = 8 << 20  # in the runs that a task remembers
 CONTEXT_LIMIT = 2048  # tokens that fit a training sequence
-SPACES = str.maketrans("\n\t\r", "   ")
+
+
+def split_at_spaces(text: str) -> list[str]:
+    """What stands between single white-space characters, which may be nothing."""
+    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
 class WordStarts:
@@ -50,37 +54,44 @@ class WordStarts:
         return int(self.tokens[np.searchsorted(self.places, place)])
 
 
-class TokenCounter(dict):
-    """Counts the tokens of texts; as a dictionary it remembers runs without white space."""
+class TokenCounter:
+    """Counts the tokens of texts and remembers those of runs without white space."""
 
     def __init__(self, tokenizer: Tokenizer, chunk: int = CHUNK, overlap: int = OVERLAP):
-        super().__init__()
+        self.known: dict[str, int] = {}
+        self.kept = 0
         self.tokenizer, self.chunk, self.overlap = tokenizer, chunk, overlap
         # A chunk's end can mislead the scan by the length of a special string that it cuts.
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.reach = max([4, *map(len, special)])
-        if self["a b"] != self["a"] + self["b"] or self[" \n\t\r "]:
+        both, first, second, space = self.counted(["a b", "a", "b", " \n\t\r "])
+        if both != first + second or space:
             raise ValueError("token counts need a tokenizer that drops the white space between words")
 
-    def __missing__(self, run: str) -> int:
-        if len(self) >= KEPT_RUNS:
-            self.clear()
-        count = len(self.tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids)
-        if len(run) <= LONG_RUN:
-            self[run] = count
-        return count
+    def counted(self, runs: list[str]) -> list[int]:
+        """The tokens of each run; those not seen before are encoded together."""
+        if self.kept > KEPT_CHARACTERS:
+            self.known.clear()
+            self.kept = 0
+        new = list(set(runs).difference(self.known))
+        if new:
+            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update(zip(new, map(len, coded)))
+            self.kept += sum(map(len, new))
+        return list(map(self.known.__getitem__, runs))
 
     def starts(self, text: str, start: int, end: int) -> WordStarts:
         """Encode one chunk; its word starts are places in the whole text."""
-        runs = text[start:end].translate(SPACES).split(" ")
-        places = np.cumsum([start, *(len(run) + 1 for run in runs[:-1])])
+        runs = split_at_spaces(text[start:end])
+        places = np.cumsum([start, *(len(run) + 1 for run in runs[:-1])]).tolist()
+        counts = self.counted([run if len(run) <= LONG_RUN else "" for run in runs])
         found, before, total = [], [], 0
-        for place, run in zip(places.tolist(), runs):
+        for place, run, count in zip(places, runs, counts):
             if len(run) <= LONG_RUN:
                 if run:
                     found.append(place)
                     before.append(total)
-                total += self[run]
+                total += count
                 continue
             coded = self.tokenizer.encode(run, add_special_tokens=False)
             words, offsets = coded.word_ids, coded.offsets
@@ -105,7 +116,7 @@ class TokenCounter(dict):
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
         if len(text) <= self.chunk:
-            return sum(map(self.__getitem__, text.translate(SPACES).split(" ")))
+            return sum(self.counted(split_at_spaces(text)))
         left, since, done = self.starts(text, 0, self.chunk), 0, 0
         while left.end < len(text):
             overlap = self.overlap
