@@ -97,8 +97,12 @@ def security_gaps(bars: DataFrame) -> DataFrame:
 
 
 def forward_filled_closes(bars: DataFrame) -> DataFrame:
-    """A close for every market day of each security's life, carried over idle days."""
-    daily = daily_ohlcv(bars).select("ISIN", "Date", "close")
+    """A close for every market day of each security's life, carried over idle days.
+
+    The daily closes are written once to the checkpoint folder, so the bars
+    are read and reduced once for all that follows.
+    """
+    daily = checkpointed(daily_ohlcv(bars).select("ISIN", "Date", "close"))
     days = market_days(daily)
     daily = daily.join(F.broadcast(days.select("Date", "day_index")), "Date")
     grid = (

@@ -111,3 +111,16 @@ class ReportNames:
 
 DEFAULT_BARS = BarColumns()
 DEFAULT_REPORT = ReportNames()
+
+
+def bar_file_schema(cols: BarColumns = DEFAULT_BARS, other_columns: tuple[str, ...] | None = None) -> T.StructType:
+    """The columns that bar files may have: those with a role and others, read as text.
+
+    Without ``other_columns`` files with the standard names have the
+    standard columns, and files with names of their own only those with a role.
+    """
+    if other_columns is None and cols == DEFAULT_BARS:
+        return BAR_FILE_SCHEMA
+    types = {c: T.StringType() for c in cols.text} | {c: T.DoubleType() for c in cols.numeric} | {cols.volume: T.LongType()}
+    others = {c: T.StringType() for c in other_columns or () if c not in types}
+    return T.StructType([T.StructField(name, kind) for name, kind in (types | others).items()])

@@ -55,7 +55,12 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def extract_dates(
-    spark: SparkSession, root: str, dates: list[str], schema: T.StructType = BAR_FILE_SCHEMA
+    spark: SparkSession,
+    root: str,
+    dates: list[str],
+    schema: T.StructType = BAR_FILE_SCHEMA,
+    sep: str = ",",
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Bar lines of the files whose key starts with one of ``dates``.
 
@@ -66,4 +71,4 @@ def extract_dates(
     if not dates:
         return empty_bar_lines(spark, schema)
     glob = f"{root.rstrip('/')}/{{{','.join(dates)}}}*"
-    return read_bar_files(spark, root, paths=[glob], schema=schema)
+    return read_bar_files(spark, root, paths=[glob], schema=schema, sep=sep, encoding=encoding)
