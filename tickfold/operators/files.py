@@ -90,34 +90,22 @@ def late_files(bar_files: DataFrame, bars: DataFrame, ledger: DataFrame) -> Data
 def late_dates(bar_files: DataFrame, bars: DataFrame, ledger: DataFrame) -> DataFrame:
     """Dates to report again because late files with lines arrived for them.
 
-    Lines per file and securities per file come from one (file, security)
-    aggregate of the bars, so the bars are scanned once.
+    The late files are found first, so one scan of the bars keeps only their
+    lines and reduces them to one row per file and security before counting.
     """
-    per_file_security = bars.groupBy("source_key", "ISIN").agg(F.count(F.lit(1)).alias("n"))
-    lines = per_file_security.groupBy("source_key").agg(F.sum("n").alias("lines"))
     files = bar_files.withColumn("file_date", key_date("file_key"))
     late = (
         files.join(F.broadcast(first_recorded(ledger)), "file_date")
         .where(F.col("landed_at") > F.col("first_recorded_at"))
-        .join(lines, F.col("file_key") == F.col("source_key"))
-        .select("file_key", "file_date", "landed_at", "lines")
+        .select(F.col("file_key").alias("source_key"), "file_date", "landed_at")
     )
-    per_date = late.groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("late_files"),
-        F.sum("lines").cast("bigint").alias("late_lines"),
+    lines = bars.select("source_key", "ISIN").join(late, "source_key")
+    lines = lines.groupBy("file_date", "source_key", "landed_at", "ISIN").agg(F.count(F.lit(1)).alias("lines"))
+    return lines.groupBy("file_date").agg(
+        F.count_distinct("source_key").alias("late_files"),
+        F.sum("lines").alias("late_lines"),
         F.max("landed_at").alias("last_landed_at"),
-    )
-    securities = (
-        per_file_security.join(late.select(F.col("file_key").alias("source_key"), "file_date"), "source_key")
-        .groupBy("file_date")
-        .agg(F.count_distinct("ISIN").alias("affected_securities"))
-    )
-    return per_date.join(securities, "file_date", "left").select(
-        "file_date",
-        "late_files",
-        "late_lines",
-        "last_landed_at",
-        F.coalesce("affected_securities", F.lit(0)).cast("bigint").alias("affected_securities"),
+        F.count_distinct("ISIN").alias("affected_securities"),
     )
 
 

@@ -9,7 +9,8 @@
 3. Report: the daily report, keeping rows from the resume date on.
 4. Publish: write the report as a new time-stamped snapshot.
 5. Record: append the scanned dates (without the look-back day) to the
-   ledger, also when the report was empty.
+   ledger, also when the report was empty; and the files read, if a ledger
+   of files is kept.
 
 The snapshot is written before the ledger, so a failure between the two
 leaves a snapshot that the next run repeats (at-least-once), never a
@@ -26,6 +27,13 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import SparkSession
 
 from tickfold.operators.daily import daily_report
+from tickfold.operators.file_ledger import (
+    listed_versions,
+    read_file_ledger,
+    record_files,
+    unprocessed_files,
+    without_due_dates,
+)
 from tickfold.operators.ledger import (
     LEDGER_DATE,
     append_to_ledger,
@@ -41,7 +49,7 @@ from tickfold.schema import (
     ReportNames,
     bar_file_schema,
 )
-from tickfold.session import build_session
+from tickfold.session import build_session, checkpointed
 from tickfold.sinks.writers import publish_snapshot
 from tickfold.sources.csv_files import path_exists
 from tickfold.sources.landing import extract_dates
@@ -66,6 +74,10 @@ class ReportSettings:
     files, ``names`` the report's measures.  ``stamp_format`` (as in
     ``strftime``) names a run's snapshot by its time, ``format`` is csv or
     parquet.  ``as_of`` is the last date planned, today if not given.
+
+    ``file_ledger`` is a further folder, for a row of each file processed.
+    With it a run also resumes at dates whose files came or changed after
+    they were recorded; without it such files are never read.
     """
 
     source: str
@@ -80,6 +92,7 @@ class ReportSettings:
     names: ReportNames = DEFAULT_REPORT
     stamp_format: str = "%Y%m%d_%H%M%S"
     format: str = "parquet"
+    file_ledger: str | None = None
 
     @classmethod
     def from_dict(cls, values: dict) -> ReportSettings:
@@ -109,6 +122,14 @@ def run_report(spark: SparkSession, settings: ReportSettings, run_time: dt.datet
     as_of = str(settings.as_of or dt.date.today())
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     ledger = read_ledger(spark, settings.ledger) if path_exists(spark, settings.ledger) else None
+    new_files = None
+    if settings.file_ledger:
+        # Listed before anything is read: a file that comes meanwhile is due next time.
+        recorded = read_file_ledger(spark, settings.file_ledger)
+        listing = listed_versions(spark, settings.source)
+        new_files = checkpointed(unprocessed_files(listing, recorded, settings.first_date, as_of))
+        if ledger is not None:
+            ledger = without_due_dates(ledger, new_files)
     resume, scan, record = plan_bounds(incremental_plan(spark, ledger, settings.first_date, as_of))
     if not scan:
         return RunSummary(None, [], [], None)
@@ -125,6 +146,8 @@ def run_report(spark: SparkSession, settings: ReportSettings, run_time: dt.datet
     )
     dates = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in record], f"{LEDGER_DATE} date")
     append_to_ledger(spark, settings.ledger, dates, run_time)
+    if new_files is not None:
+        record_files(new_files, settings.file_ledger, run_time)
     return RunSummary(resume, scan, record, snapshot)
 
 
