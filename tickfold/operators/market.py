@@ -8,12 +8,17 @@ shuffle.  Distinct counts are taken on the reduced rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.operators.daily import COMPLETE_BARS_SQL, DAY, MINUTE, complete_bars, daily_ohlcv
 from tickfold.sources.tables import read_bars
 
+COUNTERS = 2000  # volumes that a task keeps in the search for the largest: errors stay below 0.05% of the total
+
 
 def market_daily_totals(bars: DataFrame) -> DataFrame:
     """Securities traded, complete bars, volume and trades per day."""
@@ -157,20 +162,37 @@ def approx_volume_quantiles(bars: DataFrame, accuracy: int = 100_000) -> DataFra
     )
 
 
-def heavy_hitters(bars: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` securities by total traded volume.
+def _largest_sums(counters: int):
+    """Sums volumes per security in a table of at most ``counters`` rows.
 
-    Volumes are summed with a partial aggregate per partition, and the top
-    rows are chosen by a per-partition top-k merged on the driver's side of
-    the plan, so memory never exceeds ``top`` rows per task beyond the
-    aggregate itself.  Volumes are exact; ties go to the smaller ISIN.
+    When it grows beyond that, all rows lose the largest volume that has no
+    place in it.  Each unit lost by one row is lost by more than ``counters``
+    rows, so no row loses more than the total divided by that number.
     """
-    totals = complete_bars(bars).groupBy("ISIN").agg(F.sum("TradedVolume").alias("v"))
-    return (
-        totals.orderBy(F.col("v").desc(), F.col("ISIN").asc())
-        .limit(top)
-        .select("ISIN", F.col("v").cast("double").alias("approx_volume"))
-    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = pd.Series(dtype="float64")
+        for batch in batches:
+            kept = kept.add(batch.groupby("ISIN")["volume"].sum(), fill_value=0.0)
+            if len(kept) > counters:
+                ordered = kept.sort_values(ascending=False, kind="stable")
+                kept = (ordered.iloc[:counters] - ordered.iloc[counters]).clip(lower=0.0).sort_index()
+        yield pd.DataFrame({"ISIN": kept.index.astype(object), "volume": kept.to_numpy("float64")})
+
+    return run
+
+
+def heavy_hitters(bars: DataFrame, top: int = 20, counters: int = COUNTERS) -> DataFrame:
+    """The ``top`` securities by total traded volume, found in one pass with bounded memory.
+
+    Each task keeps ``counters`` sums, whatever the number of securities, and
+    only those are merged.  A volume is never too high, and too low by at
+    most the market's total divided by ``counters``; it is exact with no more
+    securities than that.  Ties go to the smaller ISIN.
+    """
+    volumes = complete_bars(bars).select("ISIN", F.col("TradedVolume").alias("volume"))
+    merged = volumes.mapInPandas(_largest_sums(counters), "ISIN string, volume double").groupBy("ISIN")
+    return merged.agg(F.sum("volume").alias("approx_volume")).orderBy(F.desc("approx_volume"), "ISIN").limit(top)
 
 
 def sample_bars(bars: DataFrame, fraction: float = 0.01, seed: int = 20240102) -> DataFrame:

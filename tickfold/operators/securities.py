@@ -3,8 +3,7 @@
 Market days (days on which any security has a complete bar) are one row per
 calendar day, a table whose size is bounded by the calendar; it is the only
 table broadcast here.  Per-security windows run on rows already reduced to
-at most one per security and day (or per security and minute for ticker
-history), so a very active security never lands whole in one task.
+at most one per security and day (a few more for ticker history), so a very active security never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -144,15 +143,18 @@ def security_master(bars: DataFrame) -> DataFrame:
 def mnemonic_history(bars: DataFrame) -> DataFrame:
     """One period per run of the same ticker in each security's time-ordered lines.
 
-    Lines are first reduced to distinct (security, day, minute, ticker), which
-    keeps every run boundary and bounds each security's window by its minutes
-    of trading rather than by its number of lines.
+    Each day is first reduced to the starts of its own runs, nearly always
+    one.  Runs of neighbouring days are then joined in a window with one row
+    per security and day, and a few more on days with several tickers.
     """
-    lines = (
+    minute = F.struct(minute_of_day("Time").alias("m"), "Mnemonic")
+    days = (
         bars.where(text_present("Mnemonic"))
-        .select("ISIN", parse_date("Date").alias("d"), minute_of_day("Time").alias("m"), "Mnemonic")
-        .distinct()
+        .groupBy("ISIN", parse_date("Date").alias("d"))
+        .agg(F.sort_array(F.collect_set(minute)).alias("lines"))
     )
+    starts = F.filter("lines", lambda line, i: ~line.Mnemonic.eqNullSafe(F.get("lines", i - 1).Mnemonic))
+    lines = days.select("ISIN", "d", F.inline(starts))
     w = Window.partitionBy("ISIN").orderBy("d", "m", "Mnemonic")
     prev = F.lag("Mnemonic").over(w)
     starts = lines.withColumn("new_run", F.when(prev.isNull() | (prev != F.col("Mnemonic")), 1).otherwise(0))
