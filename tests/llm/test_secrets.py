@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import time
 
 from tickfold.llm.secrets import find_secrets, secrets_job
 from tickfold.sources.tables import read_table
@@ -40,6 +41,30 @@ def test_known_shapes(spark):
     assert find_secrets(df.limit(0)).count() == 0
 
 
+def test_many_matches_in_one_text(spark):
+    # A made-up dump: the time must not grow with the square of the matches.
+    rng = random.Random(4)
+    lines = [f"{rng.randbytes(12).hex()} token={base64.b64encode(rng.randbytes(18)).decode()}" for _ in range(40000)]
+    text = "\n".join(lines)
+    started = time.monotonic()
+    (row,) = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert time.monotonic() - started < 60
+    assert [tuple(s) for s in row.base] == plain(text)
+
+
+def test_random_tokens_keep_clear_of_known_shapes(spark):
+    rng = random.Random(5)
+    keys = [base64.b64encode(rng.randbytes(30)).decode().strip("=") for _ in range(400)]
+    texts = [" ".join(rng.choice(["", "token=", "", "see "]) + rng.choice(["", "0123456789abcdef0"]) + k for k in keys[i : i + 4]) for i in range(0, 400, 4)]
+    added = 0
+    for row in find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert [s for s in row.spans if s.kind != "random"] == row.base
+        fresh = [s for s in row.spans if s.kind == "random"]
+        assert not any(b.start < t.end and t.start < b.end for t in fresh for b in row.base)
+        added += len(fresh)
+    assert added > 50
+
+
 def test_random_tokens_are_added(spark):
     rng = random.Random(9)
     rows = []

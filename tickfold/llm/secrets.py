@@ -20,6 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.llm.arrays import let, running
 from tickfold.session import checkpointed
 from tickfold.sources.tables import read_table
 
@@ -65,18 +66,16 @@ def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     ]
     if group:
         columns.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    found = F.arrays_zip(*columns)
     value = "value" if group else "match"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
 
-    def add(state: Column, one: Column) -> Column:
-        start = state["at"] + F.length(one["gap"])
-        end = start + F.length(one["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), one[value].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column) -> Column:
+        steps = F.transform(found, lambda one: F.length(one["gap"]) + F.coalesce(F.length(one["match"]), F.lit(0)))
+        ends = running(steps, lambda a, b: a + b)
+        span = lambda one, end: F.struct((end - F.length(one["match"])).alias("start"), end.alias("end"), one[value].alias("value"))
+        return F.zip_with(found, ends, span)
 
     # The last gap has no match after it.
-    spans = F.aggregate(F.filter(found, lambda one: one["match"].isNotNull()), empty, add, lambda s: s["spans"])
+    spans = F.filter(let(F.arrays_zip(*columns), placed), lambda span: span["value"].isNotNull())
     return F.when(WORTH[pattern](text), spans).otherwise(F.array().cast(NO_SPANS))
 
 
@@ -124,6 +123,31 @@ def _looks_random(token: Column) -> Column:
     return F.transform(F.array(given), battery)[0]
 
 
+def _without_overlaps(spans: Column) -> Column:
+    """``spans`` in order, without random tokens that overlap a known shape.
+
+    Random tokens never overlap each other.  So it is enough to know how far
+    the known shapes before a token reach, and where the next span begins.
+    """
+    known = lambda span: span["kind"] < KINDS.index("random")
+
+    def free(given: Column) -> Column:
+        all_spans, reach = given["spans"], given["reach"]
+
+        def stays(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reach, i - 1), F.lit(0)) <= span["start"]
+            after = F.coalesce(F.get(all_spans, i + 1)["start"] >= span["end"], F.lit(True))
+            return known(span) | (before & after)
+
+        return F.filter(all_spans, stays)
+
+    def with_reach(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda span: F.when(known(span), span["end"]).otherwise(0))
+        return let(F.struct(ordered.alias("spans"), running(ends, lambda a, b: F.greatest(a, b)).alias("reach")), free)
+
+    return let(F.array_sort(spans), with_reach)
+
+
 def _largest_p(found: DataFrame, share: float) -> float:
     """The Benjamini-Hochberg limit over all tokens, from counts of log p.
 
@@ -169,15 +193,11 @@ def find_secrets(
         )
     )
     limit = F.lit(_largest_p(found, false_share))
-    fresh = F.filter(
-        "tokens",
-        lambda t: t["test"]["random"] & (t["test"]["p"] <= limit)
-        & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
-    )
+    fresh = F.filter("tokens", lambda t: t["test"]["random"] & (t["test"]["p"] <= limit))
     named = lambda spans: F.transform(
         spans, lambda s: F.struct(F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
-    both = F.array_sort(F.concat("base", kind_of(3, fresh)))
+    both = _without_overlaps(F.concat("base", kind_of(3, fresh)))
     return found.select("doc_id", named(F.col("base")).alias("base"), named(both).alias("spans"))
 
 
