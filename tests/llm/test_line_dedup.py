@@ -48,9 +48,57 @@ def test_lines_give_the_text_back(spark):
     assert {r.doc_id: r.lines for r in got}[903] == ["\n ", "a\n\n\t", "b\n \n"]
 
 
+def plain_passages(rows, words, least=2):
+    """What is left without any run of enough lines and words that stands before."""
+    texts = [(doc, text.split("\n")) for doc, text in rows]
+    runs = {}
+    for doc, lines in texts:
+        for i in range(len(lines)):
+            for j in range(i + least, len(lines) + 1):
+                whole = (i, j) == (0, len(lines))
+                if whole or len(" ".join(lines[i:j]).split()) >= words:
+                    runs.setdefault(tuple(lines[i:j]), []).append((doc, i, j))
+    gone = {doc: set() for doc, _ in rows}
+    for places in runs.values():
+        for doc, i, j in places[1:]:
+            if doc != places[0][0]:
+                gone[doc] |= set(range(i, j))
+    return {doc: "\n".join(line for i, line in enumerate(lines) if i not in gone[doc]) for doc, lines in texts}
+
+
+def test_matches_a_search_of_all_runs(spark):
+    rng = random.Random(8)
+    unique = iter(range(10**6))
+    line = lambda: " ".join(f"w{next(unique)}" for _ in range(rng.choice([1, 1, 2, 3, 6, 15, 30])))
+    shared = [[line() for _ in range(rng.randint(1, 12))] for _ in range(25)]
+    rows = []
+    for doc in range(250):
+        lines = [line() for _ in range(rng.randint(0, 3))]
+        for passage in rng.sample(shared, rng.randint(0, 2)):
+            start = rng.randrange(len(passage))
+            lines += passage[start : rng.randint(start + 1, len(passage))] + [line() for _ in range(rng.randint(0, 2))]
+        rows.append((doc, "\n".join(lines or [line()])))
+    expected = plain_passages(rows, 20)
+    got = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == expected and sum(got[d] != t for d, t in rows) > 40
+
+
+def test_common_endings_stay_and_copies_go(spark):
+    # Made-up code: the functions differ, but end alike.
+    ending = "    except ValueError:\n        pass\n    return None"
+    one = "def read(path):\n    try:\n        return open(path)\n" + ending
+    two = "def number(text):\n    try:\n        return int(text)\n" + ending
+    notice = "\n".join(f"line {i} of a notice that every file repeats" for i in range(3))
+    rows = [(1, one), (2, two), (3, one), (4, f"{notice}\n{one} or 1"), (5, f"{notice}\n{two} or 2"), (6, "a\nb"), (7, "a\nb")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, rows)).collect()}
+    assert (got[1], got[2], got[3]) == (one, two, "")
+    assert got[4] == rows[3][1] and got[5] == f"{two} or 2"
+    assert (got[6], got[7]) == ("a\nb", "")
+
+
 def test_matches_a_plain_pass(spark):
     rows = made_up(2)
-    got = remove_repeated_lines(table(spark, rows)).collect()
+    got = remove_repeated_lines(table(spark, rows), words=1).collect()
     assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == plain_pass(rows)
     assert sum(r.n_removed_chunks for r in got) > 50
     # Whatever stands around a passage, each of its lines stays once.
@@ -70,7 +118,7 @@ def test_short_passages_and_blank_lines(spark):
         (6, "la\nla\nla\nla\nla"),
         (7, "la\nla\nla"),
     ]
-    got = {r.doc_id: r for r in remove_repeated_lines(table(spark, rows)).collect()}
+    got = {r.doc_id: r for r in remove_repeated_lines(table(spark, rows), words=1).collect()}
     # Single lines between blank ones are no passage.
     assert all(got[i].text == rows[i - 1][1] and got[i].n_removed_lines == 0 for i in (1, 3, 4))
     assert (got[2].text, got[2].n_removed_lines, got[2].n_removed_chunks) == ("own 3", 2, 1)

@@ -1,15 +1,20 @@
 """Removal of multi-line passages that occur in more than one place.
 
-Every run of two consecutive lines is a passage of its own, so a repeated
-stretch of any length is found wherever it starts, and what surrounds it
-doesn't matter: all its runs are repeated, and the first one that isn't ends
-it.  Blank lines belong to the line before them and never count as a line,
-or a single line between blank ones would be a passage.
-
-Passages are the same if their SHA-256 digests are.  The first occurrence
-stays, the others go.  The aggregate combines copies before the shuffle, so
-a passage that very many documents share burdens no task.  Only SQL
-functions are used.
+A passage counts if it has two lines and 20 words or more.  Less than that,
+such as the closing lines that many functions share, is no copy of anything
+and stays, or what is left would be broken.
+
+Texts are cut into overlapping chunks whose limits depend on their content
+alone: from each line on, and back from each line, the shortest run that is
+long enough.  So a repeated passage has the same chunks wherever it stands,
+and together they cover all its lines.  A chunk is known by a hash rolled
+over the hashes of its lines.  These are SHA-256, so equal hashes mean equal
+bytes and no text has to be shuffled.
+
+The first occurrence of a chunk stays, the others go.  The aggregate combines
+copies before the shuffle, so a passage that very many documents share burdens
+no task.  Blank lines belong to the line before them and never count as lines.
+Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -17,9 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.llm.arrays import let, running
 from tickfold.sources.tables import read_table
 
 LINES = 2  # in the shortest passage that is removed
+WORDS = 20  # likewise
+HASH = 64  # letters of a line's hash
 
 
 def _lines(text: Column) -> Column:
@@ -31,21 +39,57 @@ def _lines(text: Column) -> Column:
     return F.split(text, r"\n(?![^\S\n]*(?:\n|\z))", -1)
 
 
-def _digests(text: Column, least: int) -> Column:
-    """For each line the digest of the passage of ``least`` lines it begins, or null."""
+def _chunks(text: Column, least: int, words: int) -> Column:
+    """The chunks of a text: first line (from 0), number of lines and hash.
 
-    def digests(lines: Column) -> Column:
-        def digest(line: Column, i: Column) -> Column:
-            # Blank lines after the passage are no part of it.
-            end = F.substring_index(F.get(lines, i + (least - 1)), "\n", 1)
-            passage = F.concat_ws("\n", F.slice(lines, i + 1, least - 1), end)
-            begins = (i <= F.size(lines) - least) & ((i > 0) | line.rlike(r"\S"))
-            return F.when(begins, F.unhex(F.sha2(passage, 256)))
+    A text of enough lines but too few words is one chunk, so that its exact
+    copies are found.
+    """
+    # Every line but a blank first one has a word, so no chunk has more lines.
+    most = max(least, words)
+
+    def hashed(line: Column) -> Column:
+        # Blank lines after a line follow its hash, as they don't count at a chunk's end.
+        written = F.substring_index(line, "\n", 1)
+        return F.concat(F.sha2(written, 256), F.substr(line, F.length(written) + 1))
+
+    def chunks(given: Column) -> Column:
+        hashes, before = given["hashes"], given["before"]
+        n = F.size(hashes)
+        own = F.when(F.get(before, F.lit(1)) == 0, 1).otherwise(0)  # the first line that isn't blank
+        code = lambda start, size: start.cast("long") * (most + 1) + size
+
+        def onwards(start: Column) -> Column:
+            short = F.filter(F.slice(before, start + 2, F.lit(words)), lambda w: w < F.get(before, start) + words)
+            return code(start, F.greatest(F.size(short) + 1, F.lit(least)))
+
+        def back(end: Column) -> Column:
+            first = F.greatest(end - words, F.lit(0))
+            short = F.filter(F.slice(before, first + 1, end - first), lambda w: w > F.get(before, end) - words)
+            size = F.greatest(F.size(short) + 1, F.lit(least))
+            return code(end - size, size)
 
-        return F.transform(lines, digest)
+        total = F.get(before, n)
+        ends = F.transform(F.sequence(F.lit(1), n), back)
+        starts = F.transform(F.sequence(F.lit(0), n - 1), onwards)
+        whole = F.array(code(own, n - own))
+        start, size = (lambda c: F.floor(c / (most + 1)).cast("int")), (lambda c: (c % (most + 1)).cast("int"))
+        fits = lambda c: (c >= own * (most + 1)) & (start(c) + size(c) <= n)
+        codes = F.when(total < words, whole).otherwise(F.filter(F.array_union(starts, ends), fits))
 
-    # A one-element array binds the lines, so they are computed once.
-    return F.element_at(F.transform(F.array(_lines(text)), digests), 1)
+        def chunk(c: Column) -> Column:
+            last = F.left(F.get(hashes, start(c) + size(c) - 1), F.lit(HASH))
+            rolled = F.concat(F.array_join(F.slice(hashes, start(c) + 1, size(c) - 1), ""), last)
+            return F.struct(start(c).alias("place"), size(c).alias("size"), F.unhex(F.sha2(rolled, 256)).alias("digest"))
+
+        return F.when(n - own >= least, F.transform(codes, chunk))
+
+    def measured(lines: Column) -> Column:
+        counts = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+        before = F.concat(F.array(F.lit(0)), running(counts, lambda a, b: a + b))
+        return let(F.struct(F.transform(lines, hashed).alias("hashes"), before.alias("before")), chunks)
+
+    return let(_lines(text), measured)
 
 
 def _line_count(text: Column) -> Column:
@@ -53,11 +97,12 @@ def _line_count(text: Column) -> Column:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, least: int = LINES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, least: int = LINES, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS
 ) -> DataFrame:
     """``docs`` without passages of ``least`` (two or more) lines seen before.
 
-    Of equal passages the one in the smallest id, and there the first, stays.
+    A passage also has ``words`` words or more, unless it is a whole text.  Of
+    equal passages the one in the smallest id, and there the first, stays.
     A line that goes always stands in an earlier place as well.
     All columns and rows of ``docs`` stay; ``text`` has what is left, and
     three columns say what went: ``n_lines``, ``n_removed_lines`` and
@@ -71,9 +116,9 @@ def remove_repeated_lines(
     names = docs.columns
     doc_id, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
     version = F.xxhash64(text)
-    passages = docs.select(
-        doc_id.alias("id"), version.alias("version"), F.posexplode(_digests(text, least)).alias("place", "digest")
-    ).where("digest is not null")
+    passages = docs.where(text.isNotNull()).select(
+        doc_id.alias("id"), version.alias("version"), F.inline(_chunks(text, least, words))
+    )
     own = F.struct("id", "version", "place")
     repeated = (
         passages.groupBy("digest")
@@ -83,12 +128,12 @@ def remove_repeated_lines(
     )
     # A passage that overlaps its first occurrence leaves that one's lines.
     overlaps = (F.col("first.id") == F.col("id")) & (F.col("first.version") == F.col("version"))
-    start = F.when(overlaps, F.greatest("place", F.col("first.place") + least)).otherwise(F.col("place"))
+    start = F.when(overlaps, F.greatest("place", F.col("first.place") + F.col("size"))).otherwise(F.col("place"))
     gone = (
         passages.where("id is not null")
         .join(repeated, "digest")
         .where("first != struct(id, version, place)")
-        .select("id", "version", F.explode(F.sequence(start + 1, F.col("place") + least)).alias("line"))
+        .select("id", "version", F.explode(F.sequence(start + 1, F.col("place") + F.col("size"))).alias("line"))
         .groupBy("id", "version")
         .agg(F.array_sort(F.collect_set("line")).alias("gone"))
     )
