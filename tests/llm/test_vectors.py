@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickfold.llm import embedding_dedup
+from tickfold.llm import nearest_vectors as search
 from tickfold.llm.embedding_dedup import near_duplicate_vectors
 from tickfold.llm.nearest_vectors import nearest_vectors, nearest_vectors_job
 from tickfold.sources.tables import read_table
@@ -56,7 +57,10 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_few_candidates_are_ranked_exactly(spark):
+@pytest.mark.parametrize("part, queries", [(4096, 1024), (40, 7)])
+def test_few_candidates_are_ranked_exactly(spark, monkeypatch, part, queries):
+    monkeypatch.setattr(search, "PART", part)
+    monkeypatch.setattr(search, "QUERIES", queries)
     rows = made_up(300)
     df = spark.createDataFrame(rows, SCHEMA)
     got = {}
@@ -68,6 +72,15 @@ def test_few_candidates_are_ranked_exactly(spark):
         assert [(i, -s) for s, i in all_] == got.pop(query[0])
     assert not got
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+    assert nearest_vectors(df.limit(0), df).count() == 0
+
+
+def test_repeated_ids_count_once_with_their_least_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (3, [3.0, 0.0])]
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "vec_id long, embedding array<double>")
+        found = nearest_vectors(df.where("vec_id = 1"), df).orderBy("rank").collect()
+        assert [tuple(r) for r in found] == [(1, 1, 2, 1.0), (1, 2, 3, 0.0)]
 
 
 def test_recall(spark, mid_root):

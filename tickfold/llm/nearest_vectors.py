@@ -35,6 +35,7 @@ VISITED = 1000  # vectors that a query is compared with, at least
 RECALL = 0.95  # share of the true neighbours that the trial queries must find
 TRIALS = 200  # trial queries, at most
 PART = 4096  # vectors in a group of cells; larger groups are compared in parts
+QUERIES = 1024  # queries compared with a part at once; more visits make more blocks
 
 
 def _nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -114,14 +115,15 @@ def nearest_vectors(
     with fewer than ``k`` gets them all.
 
     Vectors without a direction take no part, nor do candidates of another
-    length than most.  Repeated ids count as one candidate or query.
+    length than most.  Rows that repeat an id count as one candidate or query,
+    with the least of their vectors.
     """
     spark = table.sparkSession
     read = lambda df: df.select(
         F.col(id_column).cast("long").alias("vec_id"), usable_vectors(df, vector_column).alias("vector")
-    ).where("vector is not null and vec_id is not null")
+    ).where("vector is not null and vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     of_equal = Window.partitionBy("vector").orderBy("vec_id")
-    rows = read(table).dropDuplicates(["vec_id"])
+    rows = read(table)
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if lengths is None:
@@ -161,23 +163,28 @@ def nearest_vectors(
                 distance = [
                     (book**2).sum(axis=1) - 2 * part @ book.T for part, book in zip((points[:, :half], points[:, half:]), books)
                 ]
-                rows = []
-                for i, (first, second) in enumerate(zip(*distance)):
+                groups, lists = [], []
+                for first, second in zip(*distance):
                     cells = np.array(cells_in_order(first, second, size, visited + k + 1), np.int64)
-                    for group in np.unique(group_of[cells]):
-                        own = cells[group_of[cells] == group]
-                        rows += [(i, group, part, own) for part in range(parts_of[group])]
-                at, group, part, cells = zip(*rows)
-                out = batch.iloc[list(at)].reset_index(drop=True)
-                yield out.assign(group=group, part=part, cells=cells)
-
-    asked = read(queries).dropDuplicates(["vec_id"]).where(F.size("vector") == lengths.length)
-    visits = asked.mapInPandas(visit, "vec_id long, vector array<double>, group long, part long, cells array<long>")
-    # One row for each non-empty cell, at most CENTROIDS squared.
-    groups = [(int(c), int(group_of[c]), int(parts_of[group_of[c]])) for c in np.flatnonzero(size)]
-    groups = spark.createDataFrame(groups, "cell long, group long, parts long")
-    parts = indexed.join(F.broadcast(groups), "cell").select(
-        "vec_id", "vector", "cell", "group", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part")
+                    groups.append(np.unique(group_of[cells]).tolist())
+                    lists.append([cells[group_of[cells] == group].tolist() for group in groups[-1]])
+                yield batch.assign(group=groups, cells=lists)
+
+    asked = read(queries).where(F.size("vector") == lengths.length)
+    asked = checkpointed(asked.mapInPandas(visit, "vec_id long, vector array<double>, group array<long>, cells array<array<long>>"))
+    # The queries that visit a group are split into blocks, and each block is
+    # compared with each part.  Both tables have at most CENTROIDS squared rows.
+    visits = asked.select(F.explode("group").alias("group")).groupBy("group").count().collect()
+    split = {group: (int(parts_of[group]), -(-count // QUERIES)) for group, count in visits}
+    groups = spark.createDataFrame([(group, *n) for group, n in split.items()], "group long, parts long, blocks long")
+    cells = [(int(c), int(group_of[c]), *split[group_of[c]]) for c in np.flatnonzero(size) if group_of[c] in split]
+    cells = spark.createDataFrame(cells, "cell long, group long, parts long, blocks long")
+    piece = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    visits = asked.select("vec_id", "vector", F.inline(F.arrays_zip("group", "cells"))).join(F.broadcast(groups), "group")
+    visits = visits.select("vec_id", "vector", "cells", "group", each("parts").alias("part"), piece("blocks").alias("block"))
+    parts = indexed.join(F.broadcast(cells), "cell").select(
+        "vec_id", "vector", "cell", "group", piece("parts").alias("part"), each("blocks").alias("block")
     )
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -197,7 +204,7 @@ def nearest_vectors(
                 found.append((np.full(len(best), query), ids[some][best], score[best]))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    keys = ["group", "part"]
+    keys = ["group", "part", "block"]
     found = visits.groupBy(*keys).cogroup(parts.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
