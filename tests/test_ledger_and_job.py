@@ -118,6 +118,21 @@ def test_compaction_keeps_plans(spark, tmp_path):
     assert before == after
 
 
+def test_interrupted_swap_of_a_compaction_is_finished_by_the_next_read(spark, tmp_path):
+    path, rows = str(tmp_path / "ledger"), [("2024-03-01", "2024-03-02"), ("2024-03-01", "2024-03-03")]
+    spark.createDataFrame(rows, "source_date string, datetime_of_processing string").write.option("header", "true").csv(path)
+    kept = L.compact_ledger(spark, path)
+    # As after a crash between moving the old ledger away and the new one in.
+    os.rename(path, kept.replace(".replaced-", ".compacting-"))
+    new = spark.createDataFrame([(dt.date(2024, 3, 4),)], "source_date date")
+    assert L.append_to_ledger(spark, path, new, "2024-03-05 06:00:00")
+    stored = sorted(tuple(r) for r in L.read_ledger(spark, path).collect())
+    assert stored == [("2024-03-01", "2024-03-03 00:00:00"), ("2024-03-04", "2024-03-05 06:00:00")]
+    # A ledger that was taken away on purpose doesn't come back.
+    os.rename(path, tmp_path / "elsewhere")
+    assert L.read_ledger(spark, path).count() == 0 and os.path.exists(kept)
+
+
 HEADER = "ISIN,Mnemonic,SecurityDesc,SecurityType,Currency,SecurityID,Date,Time,StartPrice,MaxPrice,MinPrice,EndPrice,TradedVolume,NumberOfTrades"
 
 # One security over four days, each bar in its own file; prices and volumes are made up for the test.
