@@ -86,3 +86,10 @@ def test_given_documents(spark, mid_root):
         base = plain(texts[r.doc_id])
         assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[0] == kind for s in base) for kind in BASE]
         assert {":".join(map(str, s)) for s in base} <= set(r.spans.split(","))
+
+
+def test_tokens_that_leave_a_test_undefined(spark):
+    # Made-up tokens: one digit of the alphabet only, all letters from its upper half, and one letter repeated.
+    texts = ["ABCDEFABCDEF_ABCDEF1ABCD", "ghijklmnopqrstuvwxyz01234567", "g7hk9_xzmq3ptwn5ysvlorj2u", "ZZZZZZZZZZ/-_ZZZZZZZZZ9"]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.base, r.spans) for r in sorted(rows)] == [(doc, [], []) for doc in range(len(texts))]

@@ -85,7 +85,12 @@ def _normal_tail(z: Column) -> Column:
 
 
 def _looks_random(token: Column) -> Column:
-    """Whether the tests pass, and how likely ordinary text would be so even."""
+    """Whether the tests pass, and how likely ordinary text would be so even.
+
+    A test that a token leaves undefined counts as failed: there are no runs
+    when all its letters are from one half of the alphabet, for example.
+    """
+    ratio = F.try_divide  # null where the divisor is zero
     alphabet = F.lit("")
     for shape, letters in reversed(ALPHABETS.items()):
         alphabet = F.when(token.rlike(shape), letters).otherwise(alphabet) if shape else F.lit(letters)
@@ -102,17 +107,17 @@ def _looks_random(token: Column) -> Column:
         n = F.size(v).cast("double")
         total = lambda array: F.aggregate(array, F.lit(0.0), lambda a, x: a + x)
         squares = total(F.transform(F.array_distinct(v), lambda x: F.pow(F.size(F.filter(v, lambda y: y == x)).cast("double"), 2.0)))
-        chi = squares * size / n - n
-        chi_z = (chi - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
+        chi = ratio(squares * size, n) - n
+        chi_z = ratio(chi - (size - 1), F.sqrt(2 * (size - 1) * (1 - ratio(F.lit(1.0), n))))
         high = F.transform(v, lambda x: (x > size / 2).cast("double"))
         ups = total(high)
         turns = total(F.zip_with(F.slice(high, 2, F.size(v)), F.slice(high, 1, F.size(v) - 1), lambda a, b: F.abs(a - b)))
         product = 2 * ups * (n - ups)
-        runs_z = (turns + 1 - (product / n + 1)) / F.sqrt(product * (product - n) / (n * n * (n - 1)))
-        mean = total(v) / n
+        runs_z = ratio(turns + 1 - (ratio(product, n) + 1), F.sqrt(ratio(product * (product - n), n * n * (n - 1))))
+        mean = ratio(total(v), n)
         own = total(F.transform(v, lambda x: F.pow(x - mean, 2.0)))
         next_to = total(F.zip_with(F.slice(v, 2, F.size(v)), F.slice(v, 1, F.size(v) - 1), lambda a, b: (a - mean) * (b - mean)))
-        serial_z = next_to / own * F.sqrt(n)
+        serial_z = ratio(next_to, own) * F.sqrt(n)
         random = (chi_z < LIMIT) & (F.abs(runs_z) < LIMIT) & (F.abs(serial_z) < LIMIT)
         # Equal pairs are about Poisson distributed; the square root makes them normal.
         pairs, ordinary = (squares - n) / 2, n * (n - 1) / 2 * ORDINARY_REPEATS * F.greatest(F.lit(1.0), 26 / size)
