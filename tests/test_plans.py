@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickfold.operators import daily, files, market, quality
+from tickfold.operators import daily, files, market, quality, securities
 
 
 def _plan(df) -> str:
@@ -41,3 +41,8 @@ def test_top_ten_per_day_is_limited_before_the_shuffle(spark, mid_root, static_p
 def test_quarantine_reads_the_bars_once(spark, mid_root, static_plans):
     plan = _plan(quality.quarantine_outcomes(spark.read.parquet(f"{mid_root}/bars.parquet")))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_security_master_does_not_sort_the_bars(spark, mid_root, static_plans):
+    plan = _plan(securities.security_master_latest_job(spark, mid_root))
+    assert "Sort" not in plan.split("Exchange")[-1]

@@ -131,13 +131,15 @@ def security_master(bars: DataFrame) -> DataFrame:
     greatest value.  Text is present when it is not null, empty or a
     missing-value token; values are returned exactly as delivered.
     """
-    b = bars.withColumn("_d", parse_date("Date")).withColumn("_m", minute_of_day("Time"))
+    day = F.coalesce(F.unix_date(parse_date("Date")).cast("long"), F.lit(-(1 << 31)))
+    latest = F.max(day * 10_000 + F.coalesce(minute_of_day("Time"), F.lit(-1))).alias("_latest")
+    # Few combinations of values are left of all bars, found without sorting these.
+    seen = bars.groupBy("ISIN", *MASTER_ATTRIBUTES).agg(latest)
     aggs = []
     for a in MASTER_ATTRIBUTES:
         present = F.col(a).isNotNull() if a == "SecurityID" else text_present(a)
-        key = F.struct(F.col("_d"), F.col("_m"), F.col(a).alias("v"))
-        aggs.append(F.max(F.when(present, key)).getField("v").alias(a))
-    return b.groupBy("ISIN").agg(*aggs)
+        aggs.append(F.max(F.when(present, F.struct("_latest", F.col(a).alias("v")))).getField("v").alias(a))
+    return seen.groupBy("ISIN").agg(*aggs)
 
 
 def mnemonic_history(bars: DataFrame) -> DataFrame:
