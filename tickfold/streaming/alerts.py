@@ -1,62 +1,27 @@
 """Price alerts kept up to date by a stream: a security's first large move of a day.
 
 An alert compares the bars of a day with the close of the day before, and
-either may change while late bars arrive.  So the stream keeps, for each
-security and day, what an alert against any previous close could need: the
-close, and the prices that were above or below all prices of earlier minutes.
-A price crosses a threshold first at such a new high or low, and a day has few
-of them.  Parts of a day merge in any order, and repeated bars change nothing.
-``price_alerts`` reads the alerts off these days, so an alert that late bars
-overturn is corrected or gone at the next read.
+either may change while late bars arrive.  So the stream keeps the distinct
+prices of each security and day with their minutes: repeated bars add nothing,
+and parts of a day merge in any order.  ``price_alerts`` reads the alerts off
+these days, so an alert that late bars overturn is corrected or gone at the
+next read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickfold.functions.numeric import percent_change, round_half_even
 from tickfold.functions.timecols import event_time
 from tickfold.operators.daily import DAY, MINUTE, complete_bars
 
-STATE = "minutes array<int>, prices array<double>, last int, close double"
-DAYS = "ISIN string, Date date, minutes array<int>, prices array<double>, close double"
-
-
-def new_highs_and_lows(bars: np.ndarray) -> np.ndarray:
-    """Of rows (minute, price), the distinct ones above or below every price of earlier minutes, in order."""
-    bars = np.unique(bars, axis=0)
-    minutes, prices = bars.T
-    earlier = np.searchsorted(minutes, minutes)  # number of bars in earlier minutes
-    highest = np.append(-np.inf, np.maximum.accumulate(prices))[earlier]
-    lowest = np.append(np.inf, np.minimum.accumulate(prices))[earlier]
-    return bars[(prices > highest) | (prices < lowest)]
-
-
-def _updated_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    kept, close = np.empty((0, 2)), (-1, 0.0)
-    if state.exists:
-        minutes, prices, *last = state.get
-        kept, close = np.column_stack([minutes, prices]), tuple(last)
-    for batch in batches:
-        bars = batch[["minute", "price"]].to_numpy(np.float64)
-        minute, price = bars[np.lexsort(bars.T[::-1])[-1]]
-        close = max(close, (int(minute), float(price)))
-        kept = new_highs_and_lows(np.concatenate([kept, bars]))
-    minutes, prices = kept[:, 0].astype(int).tolist(), kept[:, 1].tolist()
-    state.update((minutes, prices, *close))
-    yield pd.DataFrame([[*key, minutes, prices, close[1]]], columns=["ISIN", "Date", "minutes", "prices", "close"])
-
 
 def price_days(bars: DataFrame) -> DataFrame:
-    """A stream with one row for each security and day that got bars: its close, new highs and new lows so far."""
-    prices = complete_bars(bars).select("ISIN", F.col(DAY).alias("Date"), F.col(MINUTE).alias("minute"), F.col("EndPrice").alias("price"))
-    return prices.groupBy("ISIN", "Date").applyInPandasWithState(_updated_day, DAYS, STATE, "update", GroupStateTimeout.NoTimeout)
+    """A stream with one row for each security and day that got bars: its distinct prices by minute so far."""
+    price = F.struct(F.col(MINUTE).alias("minute"), F.col("EndPrice").alias("price"))
+    return complete_bars(bars).groupBy("ISIN", F.col(DAY).alias("Date")).agg(F.collect_set(price).alias("prices"))
 
 
 def price_alerts(days: DataFrame, percent: float = 5.0) -> DataFrame:
@@ -67,13 +32,14 @@ def price_alerts(days: DataFrame, percent: float = 5.0) -> DataFrame:
     without one, or with one of 0 or less, have no alert.
     """
     previous = F.lag("close").over(Window.partitionBy("ISIN").orderBy("Date"))
+    days = days.withColumn("close", F.array_max("prices")["price"])
     days = days.withColumn("previous_close", previous).where("previous_close > 0")
 
     def candidate(bar: F.Column) -> F.Column:  # the least one is the alert
-        move = round_half_even(percent_change(bar["prices"], "previous_close"))
-        return F.struct(bar["minutes"].alias("minute"), (-F.abs(move)).alias("size"), (-bar["prices"]).alias("price"), move.alias("move"))
+        move = round_half_even(percent_change(bar["price"], "previous_close"))
+        return F.struct(bar["minute"].alias("minute"), (-F.abs(move)).alias("size"), (-bar["price"]).alias("price"), move.alias("move"))
 
-    moves = F.filter(F.transform(F.arrays_zip("minutes", "prices"), candidate), lambda bar: bar["size"] <= -percent)
+    moves = F.filter(F.transform("prices", candidate), lambda bar: bar["size"] <= -percent)
     return days.withColumn("alert", F.array_min(moves)).where("alert is not null").select(
         "ISIN",
         "Date",
