@@ -61,6 +61,22 @@ def test_lines_survive_whatever_their_shape(spark, tmp_path):
     ]
 
 
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    # Made-up lines; the folder's name has characters that paths write in another way.
+    root = str(tmp_path / "small")
+    for i in range(200):
+        _write(root, f"2024-01-05/a+b c%20/{i}.csv", f"ISIN,TradedVolume\nDE{i},{i}\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # Spark gives each file a task
+    try:
+        bars = read_bar_files(spark, root)
+        assert bars.rdd.getNumPartitions() <= 50
+        rows = {(r["source_key"], r["ISIN"], r["TradedVolume"]) for r in bars.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert rows == {(f"2024-01-05/a+b c%20/{i}.csv", f"DE{i}", i) for i in range(200)}
+
+
 def test_separator_encoding_and_missing_root(spark, tmp_path):
     root = tmp_path / "latin"
     root.mkdir()
