@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.quality import write_quarantine
 from tickfold.sinks.writers import UnsupportedFormatError, publish_snapshot, write_table
+from tickfold.sources import csv_files
 from tickfold.sources.csv_files import read_bar_files
 from tickfold.sources.landing import extract_dates, list_files
 from tickfold.streaming.bars_stream import ingest_bar_files
@@ -61,6 +63,28 @@ def test_lines_survive_whatever_their_shape(spark, tmp_path):
     ]
 
 
+def test_small_and_large_files_read_alike(spark, tmp_path, monkeypatch):
+    # Made-up files with lines of every odd shape: short, long, blank, quoted, with stray quotes and other line ends.
+    root = tmp_path / "sizes"
+    root.mkdir()
+    lines = ["ISIN,SecurityDesc,TradedVolume,Mnemonic", 'A,"x, ""y""\nz",1,""', "", ",,,", "B", 'C,5" disk,2.0,M,more', '"D","","3","a""b"', "E,x y ,1.5,"]
+    for name, end in (("lf", "\n"), ("crlf", "\r\n"), ("cr", "\r")):
+        (root / f"{name}.csv").write_bytes(end.join(lines).encode())
+    (root / "mark.csv").write_bytes("\ufeffTradedVolume,ISIN\n7,É\n".encode())
+    (root / "packed.csv.gz").write_bytes(gzip.compress(b"ISIN\nG\n"))
+    (root / "empty.csv").write_bytes(b"")
+    small = read_bar_files(spark, str(root))
+    rows = sorted(map(repr, small.collect()))
+    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 0)
+    assert rows == sorted(map(repr, read_bar_files(spark, str(root)).collect()))
+    assert len(rows) == 3 * 6 + 2
+
+
+def test_small_files_are_read_without_python(spark, landing):
+    plan = read_bar_files(spark, landing)._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and "InArrow" not in plan and "Python" not in plan
+
+
 def test_many_small_files_take_few_tasks(spark, tmp_path):
     # Made-up lines; the folder's name has characters that paths write in another way.
     root = str(tmp_path / "small")
